@@ -18,6 +18,14 @@ from filmstack.specs import DocumentSpec
 EMPTY = F.array().cast("array<string>")
 
 
+def _field_is_null(name: str):
+    return lambda o: o[name].isNull()
+
+
+def _prefixed(prefix: str):
+    return lambda k: F.concat(F.lit(f"{prefix}."), k)
+
+
 def _sorted_reasons(parts: list[Column]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.array(*parts)))))
 
@@ -38,7 +46,7 @@ def frame_reasons(docs: DataFrame, spec: DocumentSpec) -> Column:
         parts.append(F.when(F.size(lst) > 0, F.array(*[F.lit(e) for e in extra])).otherwise(EMPTY) if extra else EMPTY)
         for req in spec.object_required:
             if req in fields:
-                missing = F.exists(lst, lambda o, r=req: o[r].isNull())
+                missing = F.exists(lst, _field_is_null(req))
             else:
                 missing = F.size(lst) > 0
             parts.append(F.array(F.when(F.coalesce(missing, F.lit(False)), F.lit(f"{lst}.{req}"))))
@@ -66,9 +74,9 @@ def json_reasons(line: Column, spec: DocumentSpec) -> Column:
         for lst in spec.object_lists:
             objs = F.coalesce(parsed[lst], F.array().cast("array<map<string,string>>"))
             keys = F.array_distinct(F.flatten(F.transform(objs, lambda o: F.map_keys(o))))
-            parts.append(F.transform(F.array_except(keys, allowed), lambda k, p=lst: F.concat(F.lit(f"{p}."), k)))
+            parts.append(F.transform(F.array_except(keys, allowed), _prefixed(lst)))
             for req in spec.object_required:
-                parts.append(F.array(F.when(F.exists(objs, lambda o, r=req: o[r].isNull()), F.lit(f"{lst}.{req}"))))
+                parts.append(F.array(F.when(F.exists(objs, _field_is_null(req)), F.lit(f"{lst}.{req}"))))
     return _sorted_reasons(parts)
 
 
