@@ -178,3 +178,11 @@ PERSONS = DocumentSpec(
     text_fields=("full_name",),
 )
 DOCUMENTS = {d.collection: d for d in (MOVIES, GENRES, PERSONS)}
+
+
+# A logged search request.
+REQUEST_SCHEMA = (
+    "query_id bigint, issued_at timestamp, collection string, text string, "
+    "genre string, min_rating double, max_rating double, person_id string, "
+    "person_role string, sort string, size int"
+)
