@@ -147,21 +147,23 @@ def high_water_marks(cat: Catalogue, cursors: dict, keys=tuple(CURSOR_TABLES)) -
     return reduce(DataFrame.unionByName, parts)
 
 
-CHANGE_ORDER = [F.col("modified").asc_nulls_last(), F.col("id").asc()]
+def change_order() -> list[Column]:
+    """Oldest change first, NULL modified last, ties by id."""
+    return [F.col("modified").asc_nulls_last(), F.col("id").asc()]
 
 
 def order_by_modified(films: DataFrame) -> DataFrame:
     """Films ranked oldest change first, NULL modified last, ties by id."""
-    ranked = global_rank(films.select("id", "modified"), CHANGE_ORDER)
+    ranked = global_rank(films.select("id", "modified"), change_order())
     return ranked.select("rank", "id", "modified")
 
 
 def change_page(changed: DataFrame, offset: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
     """Rows offset+1 .. offset+limit of the change order with the page's
     latest modified.  Planned as a top-k, never a full sort."""
-    page = changed.select("id", "modified").orderBy(*CHANGE_ORDER).offset(offset).limit(limit)
+    page = changed.select("id", "modified").orderBy(*change_order()).offset(offset).limit(limit)
     return (
-        rank_small(page, CHANGE_ORDER)
+        rank_small(page, change_order())
         .withColumn("rank", (F.col("rank") + offset).cast("bigint"))
         .withColumn("page_max", F.max("modified").over(Window.partitionBy()))
         .select("rank", "id", "modified", "page_max")
@@ -175,7 +177,7 @@ def paged_changes(cat: Catalogue, cursors: dict, page_size: int = PAGE_SIZE) ->
     parts = []
     for key, table in MOVIE_CURSORS.items():
         changed = changed_entities(cat, table, cursors.get(key))
-        ranked = global_rank(changed, CHANGE_ORDER)
+        ranked = global_rank(changed, change_order())
         parts.append(
             ranked.select(
                 F.lit(table).alias("tbl"),

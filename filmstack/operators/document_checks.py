@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from filmstack.functions.ids import canonical_uuid
 from filmstack.specs import DocumentSpec
 
-EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _field_is_null(name: str):
@@ -33,7 +34,7 @@ def _sorted_reasons(parts: list[Column]) -> Column:
 def frame_reasons(docs: DataFrame, spec: DocumentSpec) -> Column:
     """Reasons for documents held as a DataFrame (nested columns)."""
     declared = set(spec.names)
-    parts = [F.array(*[F.lit(c) for c in docs.columns if c not in declared]) if set(docs.columns) - declared else EMPTY]
+    parts = [F.array(*[F.lit(c) for c in docs.columns if c not in declared]) if set(docs.columns) - declared else _empty()]
     for name in spec.required:
         parts.append(F.array(F.when(F.col(name).isNull(), F.lit(name)) if name in docs.columns else F.lit(name)))
     schema = {f.name: f.dataType for f in docs.schema.fields}
@@ -43,7 +44,7 @@ def frame_reasons(docs: DataFrame, spec: DocumentSpec) -> Column:
             continue
         fields = dtype.elementType.names
         extra = [f"{lst}.{f}" for f in fields if f not in spec.object_fields]
-        parts.append(F.when(F.size(lst) > 0, F.array(*[F.lit(e) for e in extra])).otherwise(EMPTY) if extra else EMPTY)
+        parts.append(F.when(F.size(lst) > 0, F.array(*[F.lit(e) for e in extra])).otherwise(_empty()) if extra else _empty())
         for req in spec.object_required:
             if req in fields:
                 missing = F.exists(lst, _field_is_null(req))
@@ -64,7 +65,7 @@ def split_documents(docs: DataFrame, spec: DocumentSpec):
 def json_reasons(line: Column, spec: DocumentSpec) -> Column:
     """Reasons for documents held as JSON object text."""
     declared = F.array(*[F.lit(n) for n in spec.names])
-    parts = [F.array_except(F.coalesce(F.json_object_keys(line), EMPTY), declared)]
+    parts = [F.array_except(F.coalesce(F.json_object_keys(line), _empty()), declared)]
     for name in spec.required:
         parts.append(F.array(F.when(F.get_json_object(line, f"$.{name}").isNull(), F.lit(name))))
     if spec.object_lists:

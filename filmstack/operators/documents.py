@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from filmstack.operators.catalogue import Catalogue
 from filmstack.specs import MOVIES, PERSON_OBJECT
 
-EMPTY_NAMES = F.array().cast("array<string>")
-EMPTY_PEOPLE = F.array().cast(f"array<{PERSON_OBJECT}>")
+
+def empty_names() -> Column:
+    return F.array().cast("array<string>")
+
+
+def empty_people() -> Column:
+    return F.array().cast(f"array<{PERSON_OBJECT}>")
 
 
 def person_object(person_id: Column, name: Column) -> Column:
@@ -77,14 +82,14 @@ def assemble_movies(films: DataFrame, credits: DataFrame, tagged: DataFrame) ->
     return docs.select(
         "id",
         "imdb_rating",
-        F.coalesce("genre", EMPTY_NAMES).alias("genre"),
+        F.coalesce("genre", empty_names()).alias("genre"),
         "title",
         "description",
-        F.coalesce("director", EMPTY_NAMES).alias("director"),
+        F.coalesce("director", empty_names()).alias("director"),
         null_if_empty(F.col("actors_names")).alias("actors_names"),
         null_if_empty(F.col("writers_names")).alias("writers_names"),
-        F.coalesce("actors", EMPTY_PEOPLE).alias("actors"),
-        F.coalesce("writers", EMPTY_PEOPLE).alias("writers"),
+        F.coalesce("actors", empty_people()).alias("actors"),
+        F.coalesce("writers", empty_people()).alias("writers"),
     )
 
 
@@ -128,7 +133,7 @@ def genre_names(cat: Catalogue) -> DataFrame:
     g = genre_lists(cat.tagged())
     films = cat.films.select(F.col("id").alias("film_id"))
     return films.join(g, films.film_id == g.film_work_id, "left").select(
-        "film_id", F.coalesce("genre", EMPTY_NAMES).alias("genre")
+        "film_id", F.coalesce("genre", empty_names()).alias("genre")
     )
 
 
@@ -153,8 +158,8 @@ def people_by_role(cat: Catalogue) -> DataFrame:
     films = cat.films.select(F.col("id").alias("film_id"))
     return films.join(per_film, films.film_id == per_film.film_work_id, "left").select(
         "film_id",
-        F.coalesce("actors", EMPTY_PEOPLE).alias("actors"),
-        F.coalesce("writers", EMPTY_PEOPLE).alias("writers"),
+        F.coalesce("actors", empty_people()).alias("actors"),
+        F.coalesce("writers", empty_people()).alias("writers"),
     )
 
 
