@@ -4,6 +4,9 @@ A raw id is accepted as a UUID when, after deleting every ``urn:`` and
 ``uuid:``, stripping braces from both ends and deleting all hyphens, exactly
 32 hexadecimal digits remain.  The canonical form is lower case, grouped
 8-4-4-4-12.  Anything else maps to NULL.  Spaces are never stripped.
+
+The rule uses plain string functions (no regular expressions): it runs on
+every id and reference of every row, so it has to stay cheap.
 """
 
 from __future__ import annotations
@@ -12,15 +15,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def canonical_uuid(raw: Column) -> Column:
+def _hex_digits(raw: Column) -> Column:
     s = F.replace(F.replace(raw, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
-    s = F.regexp_replace(s, r"^[{}]+|[{}]+$", "")
-    hexed = F.lower(F.replace(s, F.lit("-"), F.lit("")))
-    grouped = F.regexp_replace(
-        hexed, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"
+    s = F.btrim(s, F.lit("{}"))
+    return F.lower(F.replace(s, F.lit("-"), F.lit("")))
+
+
+def _is_hex32(h: Column) -> Column:
+    return (F.length(h) == 32) & (F.translate(h, "0123456789abcdef", "") == F.lit(""))
+
+
+def canonical_uuid(raw: Column) -> Column:
+    h = _hex_digits(raw)
+    grouped = F.concat(
+        F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-"),
+        F.substring(h, 13, 4), F.lit("-"), F.substring(h, 17, 4), F.lit("-"),
+        F.substring(h, 21, 12),
     )
-    return F.when((F.length(hexed) == 32) & hexed.rlike("^[0-9a-f]+$"), grouped)
+    return F.when(_is_hex32(h), grouped)
 
 
 def is_uuid(raw: Column) -> Column:
-    return canonical_uuid(raw).isNotNull()
+    return F.coalesce(_is_hex32(_hex_digits(raw)), F.lit(False))

@@ -111,6 +111,13 @@ def russian_stem_udf(token: pd.Series) -> pd.Series:
     return _map_distinct(token, russian_stem)
 
 
+@F.pandas_udf(T.StringType())
+def analyze_token_udf(token: pd.Series) -> pd.Series:
+    """Porter, possessive, Russian stop and Russian stem of each token (after
+    English stop words); NULL when the token is dropped."""
+    return _map_distinct(token, analyze_token)
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def analyze_tokens_udf(token_lists: pd.Series) -> pd.Series:
     """Porter, possessive, Russian stop and Russian stem over token arrays

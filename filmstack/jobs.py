@@ -19,7 +19,7 @@ from filmstack.operators.catalogue import Catalogue, open_catalogue
 from filmstack.operators.validation import conformed_valid, quality_report, validate_rows as _validate
 from filmstack.plans import sync
 from filmstack.plans.migrate import migrate_snapshot as _migrate
-from filmstack.session import configure, work_area
+from filmstack.session import configure, materialize, work_area
 from filmstack.sources.snapshot import SnapshotScan, table_path
 from filmstack.sources.store import Store
 from filmstack.specs import LOAD_ORDER, MOVIES, TABLES
@@ -310,7 +310,7 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_text(spark: SparkSession, root: str) -> DataFrame:
-    post = analyze_fields(spark, root).checkpoint()
+    post = materialize(analyze_fields(spark, root), "postings")
     return search.match_text(_requests(spark, root), post)
 
 
@@ -328,6 +328,6 @@ def sort_by_title(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def answer_search_queries(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
-    movies = docs.movie_documents(cat).checkpoint()
-    post = analysis.postings({"movies": movies}).checkpoint()
+    movies = materialize(docs.movie_documents(cat), "movies")
+    post = materialize(analysis.postings({"movies": movies}), "postings")
     return search.answer_search_queries(_requests(spark, root), movies, post)

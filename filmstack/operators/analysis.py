@@ -16,24 +16,28 @@ from pyspark.sql import functions as F
 from filmstack.functions.text import (
     ENGLISH_STOP_WORDS,
     RUSSIAN_STOP_WORDS,
+    analyze_token_udf,
     analyzed_terms,
     porter_stem_udf,
     russian_stem_udf,
     strip_possessive,
     tokens,
+    without_stop_words,
 )
+from filmstack.session import materialize
 from filmstack.specs import DOCUMENTS
 
 FILM_TEXT_FIELDS = ("title", "description")
 
 
 def tokenize_fields(df: DataFrame, fields=FILM_TEXT_FIELDS) -> DataFrame:
-    """id, field, pos, token for every token of the named text columns."""
-    parts = [
-        df.select("id", F.lit(f).alias("field"), F.posexplode(tokens(F.col(f))).alias("pos", "token"))
-        for f in fields
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """id, field, pos, token for every token of the named text columns, in
+    one pass over ``df``."""
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    return (
+        df.select("id", F.inline(values))
+        .select("id", "field", F.posexplode(tokens(F.col("value"))).alias("pos", "token"))
+    )
 
 
 def remove_stopwords(tokenized: DataFrame) -> DataFrame:
@@ -57,36 +61,47 @@ def possessive_stripped(tokenized: DataFrame) -> DataFrame:
     return distinct_tokens(tokenized).select("token", strip_possessive(F.col("token")).alias("stripped"))
 
 
-def field_values(docs: DataFrame, field: str) -> DataFrame:
-    """id, value for one searchable field; list fields give one row per
-    element and ``list.name`` one row per object."""
-    dtype = dict(docs.dtypes)[field.split(".")[0]]
+def _field_entries(docs: DataFrame, field: str):
+    """An array of (field, value) structs for one searchable field."""
+    def entry(value):
+        return F.struct(F.lit(field).alias("field"), value.alias("value"))
+
+    top = field.split(".")[0]
+    dtype = dict(docs.dtypes)[top]
     if "." in field:
-        lst, attr = field.split(".")
-        return docs.select("id", F.explode(lst).alias("_o")).select("id", F.col(f"_o.{attr}").alias("value"))
+        attr = field.split(".")[1]
+        return F.transform(F.coalesce(F.col(top), F.array()), lambda o: entry(o[attr]))
     if dtype.startswith("array"):
-        return docs.select("id", F.explode(field).alias("value"))
-    return docs.select("id", F.col(field).alias("value"))
+        return F.transform(F.coalesce(F.col(top), F.array()), entry)
+    return F.array(entry(F.col(field)))
 
 
 def postings(collections: dict[str, DataFrame]) -> DataFrame:
     """collection, id, field, term, tf over every text field of the given
-    document collections."""
+    document collections.
+
+    Each collection is read once: all field values are tokenised together in
+    the JVM and English stop words dropped.  The tokens are written once;
+    their distinct vocabulary goes through the Python stemming chain (one call
+    per distinct token, however often it occurs) and is joined back."""
     parts = []
     for name, docs in collections.items():
-        for field in DOCUMENTS[name].text_fields:
-            parts.append(
-                field_values(docs, field)
-                .where(F.col("value").isNotNull())
-                .select(
-                    F.lit(name).alias("collection"),
-                    "id",
-                    F.lit(field).alias("field"),
-                    F.explode(analyzed_terms(F.col("value"))).alias("term"),
-                )
+        entries = F.flatten(F.array(*[_field_entries(docs, f) for f in DOCUMENTS[name].text_fields]))
+        parts.append(
+            docs.select("id", F.inline(entries))
+            .where(F.col("value").isNotNull())
+            .select(
+                F.lit(name).alias("collection"),
+                "id",
+                "field",
+                F.explode(without_stop_words(tokens(F.col("value")), ENGLISH_STOP_WORDS)).alias("token"),
             )
+        )
+    toks = materialize(reduce(DataFrame.unionByName, parts), "tokens")
+    vocabulary = toks.select("token").distinct().select("token", analyze_token_udf("token").alias("term"))
     return (
-        reduce(DataFrame.unionByName, parts)
+        toks.join(vocabulary, "token")
+        .where(F.col("term").isNotNull())
         .groupBy("collection", "id", "field", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )

@@ -18,15 +18,6 @@ from filmstack.operators.validation import canonicalize, conform, valid_rows
 from filmstack.sources.snapshot import POSITION, SnapshotScan
 from filmstack.specs import ENTITY_TABLES, TABLES
 
-# Genres do not grow with the catalogue; this many rows may be broadcast.
-SMALL_DIMENSION_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; otherwise
-    leave the join strategy to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def newest_per_id(df: DataFrame) -> DataFrame:
     """One row per ``id``: latest ``modified`` (NULL oldest), then last in
@@ -110,8 +101,11 @@ class Catalogue:
 
     def tagged(self) -> DataFrame:
         """Genre links whose genre is in the view, with the genre name:
-        film_work_id, genre_id, name.  Repeats kept."""
-        genres = bounded_broadcast(self.genres.select(F.col("id").alias("genre_id"), "name"))
+        film_work_id, genre_id, name.  Repeats kept.  The join strategy is
+        left to adaptive execution, which broadcasts the genre view when its
+        measured size is under the broadcast threshold and shuffles it
+        otherwise."""
+        genres = self.genres.select(F.col("id").alias("genre_id"), "name")
         return self.genre_links().join(genres, "genre_id")
 
 

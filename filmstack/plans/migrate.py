@@ -44,16 +44,25 @@ class TableLoad:
 
 def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
                batch_time: Column) -> TableLoad:
-    """Load one table's rows (any batch of them) into ``store``."""
+    """Load one table's rows (any batch of them) into ``store``.
+
+    The checked rows and the candidates are each written once to the load's
+    work folder, so the outputs and counts below read them instead of
+    recomputing validation and first-wins selection."""
+    spark = store.spark
     spec = TABLES[table]
-    checked = with_reasons(raw, table)
-    invalid = checked.where(F.size(REASONS) > 0)
-    valid = conform(
-        canonicalize(checked.where(F.size(REASONS) == 0), table), table, keep=(POSITION,)
-    )
+    work = f"{store.root}/_work/{load_id}/{table}"
+    checked = with_reasons(raw, table).withColumn("_bad", (F.size(REASONS) > 0).cast("int"))
+    checked.write.mode("overwrite").partitionBy("_bad").parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    invalid = checked.where(F.col("_bad") == 1)
+    valid = conform(canonicalize(checked.where(F.col("_bad") == 0), table), table, keep=(POSITION,))
 
     stored_ids = store.read(table, ["id"], exclude_load=load_id)
-    candidates = first_per_key(valid, ["id"]).join(stored_ids, "id", "left_anti")
+    first_per_key(valid, ["id"]).join(stored_ids, "id", "left_anti").write.mode("overwrite").parquet(
+        f"{work}/candidates"
+    )
+    candidates = spark.read.parquet(f"{work}/candidates")
 
     kept = candidates
     for col, parent in spec.refs:
@@ -66,7 +75,7 @@ def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
     inserted = store.write_load(table, stamp(kept, batch_time, spec.entity), load_id)
 
     # Candidates that lost a key or reference check.
-    conflicts = candidates.join(kept.select(POSITION), POSITION, "left_anti").select(
+    conflicts = candidates.join(inserted.select("id"), "id", "left_anti").select(
         "id", F.array(F.lit("conflict")).alias("reasons")
     )
     quarantine = invalid.select(
@@ -74,14 +83,13 @@ def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
     ).unionByName(conflicts)
     rejected = store.write_side(f"quarantine/tbl={table}", quarantine, load_id)
 
-    totals = checked.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.size(REASONS) > 0, 1)).alias("invalid"),
-    ).first()
+    totals = checked.groupBy("_bad").count().collect()
+    n_invalid = sum(r["count"] for r in totals if r["_bad"] == 1)
+    n_rows = sum(r["count"] for r in totals)
     n_candidates = candidates.count()
     n_inserted = inserted.count()
-    n_rejected = totals["invalid"] + (n_candidates - n_inserted)
-    n_skipped = totals["rows"] - totals["invalid"] - n_candidates
+    n_rejected = n_invalid + (n_candidates - n_inserted)
+    n_skipped = n_rows - n_invalid - n_candidates
     return TableLoad(table, inserted, rejected, (n_inserted, n_rejected, n_skipped))
 
 

@@ -7,9 +7,13 @@ checkpoints) write below the folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -25,9 +29,41 @@ RECOMMENDED_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    # Split scans into at least one task per core; at scale the data size
+    # decides the split count and this has no effect.
+    spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``filmstack`` importable on executors (the stemming UDFs run
+    there).  The package is zipped into the shared folder once per
+    application and added with ``addPyFile``."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED or not spark.conf.get("spark.checkpoint.dir", None):
+        return
+    root = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, str(path.relative_to(root.parent)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    target = f"{shared_dir(spark)}/filmstack/package-{digest}.zip"
+    local = target.removeprefix("file:")
+    if "://" not in local:
+        Path(local).parent.mkdir(parents=True, exist_ok=True)
+        if not Path(local).exists():
+            Path(local).write_bytes(data)
+        spark.sparkContext.addPyFile(local)
+    _SHIPPED.add(app)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,3 +80,13 @@ def shared_dir(spark: SparkSession) -> str:
 def work_area(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/filmstack/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+    This cuts the lineage in one job (a reliable checkpoint computes the
+    plan twice) and survives lost executors."""
+    spark = df.sparkSession
+    path = work_area(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
