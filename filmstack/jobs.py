@@ -9,10 +9,12 @@ and return what they read back from the written tables.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstack.functions.ids import canonical_uuid as canon
 from filmstack.operators import analysis, changes, constraints, search
 from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import Catalogue, open_catalogue
@@ -156,10 +158,6 @@ def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def canonical_uuid(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw id or reference spelling with its canonical form."""
-    from functools import reduce
-
-    from filmstack.functions.ids import canonical_uuid as canon
-
     raws = _raw_tables(spark, root)
     parts = [
         df.select(F.col(c).alias("raw"))
@@ -331,3 +329,8 @@ def answer_search_queries(spark: SparkSession, root: str) -> DataFrame:
     movies = materialize(docs.movie_documents(cat), "movies")
     post = materialize(analysis.postings({"movies": movies}), "postings")
     return search.answer_search_queries(_requests(spark, root), movies, post)
+
+
+def credit_concentration(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Persons with the most credits and their share of all credits."""
+    return docs.credit_concentration(_cat(spark, root), k)

@@ -9,7 +9,7 @@ table.  Arrays are sorted in binary order so documents are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstack.operators.catalogue import Catalogue
@@ -203,3 +203,28 @@ def list_field_states(docs: DataFrame) -> DataFrame:
 
 def movie_columns() -> list[str]:
     return MOVIES.names
+
+
+def credit_concentration(cat: Catalogue, k: int = 100) -> DataFrame:
+    """The k persons holding the most distinct credits of the catalogue view:
+    rank, person_id, full_name, credits, films and share of all credits.
+    A large share for one person warns that joins and aggregates on
+    ``person_id`` need skew handling.  Only the grand total (one number)
+    reaches the driver; ranking is a top-k."""
+    credits = cat.credits().select("film_work_id", "person_id", "full_name", "role").distinct()
+    films = cat.films.select(F.col("id").alias("film_work_id"))
+    credits = credits.join(films, "film_work_id", "left_semi")
+    total = credits.count()
+    per_person = credits.groupBy("person_id", "full_name").agg(
+        F.count(F.lit(1)).alias("credits"), F.countDistinct("film_work_id").alias("films")
+    )
+    order = [F.col("credits").desc(), F.col("person_id").asc()]
+    top = per_person.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
+        F.col("rank").cast("int").alias("rank"),
+        "person_id",
+        "full_name",
+        "credits",
+        "films",
+        (F.col("credits") / F.lit(max(total, 1))).alias("share"),
+    )
