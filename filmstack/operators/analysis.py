@@ -98,10 +98,14 @@ def postings(collections: dict[str, DataFrame]) -> DataFrame:
             )
         )
     toks = materialize(reduce(DataFrame.unionByName, parts), "tokens")
-    vocabulary = toks.select("token").distinct().select("token", analyze_token_udf("token").alias("term"))
+    # Written before use: a filter on the stemmed term must not be pushed
+    # below the distinct step, or the stemmer would run per occurrence.
+    vocabulary = materialize(
+        toks.select("token").distinct().select("token", analyze_token_udf("token").alias("term")),
+        "vocabulary",
+    ).where(F.col("term").isNotNull())
     return (
         toks.join(vocabulary, "token")
-        .where(F.col("term").isNotNull())
         .groupBy("collection", "id", "field", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
