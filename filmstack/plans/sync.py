@@ -89,7 +89,9 @@ def _finish(ws: Workspace, coll: Collection, round_id: int, rebuilt: DataFrame,
     new_cursors = _materialize(spark, _cursor_rows(spark, changes, cursors), f"{rdir}/{spec.collection}-cursors")
     written = 0
     if any(c.limit(1).count() > 0 for c in changes.values()):
-        valid, rejected = split_documents(rebuilt, spec)
+        # Built once; the valid and rejected documents are both read from it.
+        built = _materialize(spark, rebuilt, f"{rdir}/{spec.collection}-built")
+        valid, rejected = split_documents(built, spec)
         rejected.write.mode("overwrite").parquet(f"{rdir}/{spec.collection}-rejected")
         written = coll.upsert(valid, round_id)
         # Cursors move only after the documents are written.
@@ -183,7 +185,8 @@ def rebuild_all(spark: SparkSession, cat: Catalogue, location: str) -> dict[str,
     out = {}
     for name, frame in built.items():
         coll = Collection(spark, f"{location}/{name}", DOCUMENTS[name])
-        valid, rejected = split_documents(frame, DOCUMENTS[name])
+        frame.write.mode("overwrite").parquet(f"{location}/_built/{name}")
+        valid, rejected = split_documents(spark.read.parquet(f"{location}/_built/{name}"), DOCUMENTS[name])
         rejected.write.mode("overwrite").parquet(f"{location}/_rejected/{name}")
         coll.upsert(valid, 0)
         out[name] = coll
