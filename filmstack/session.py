@@ -7,8 +7,7 @@ checkpoints) write below the folder the cluster names in
 
 from __future__ import annotations
 
-import hashlib
-import io
+import tempfile
 import uuid
 import zipfile
 from pathlib import Path
@@ -40,27 +39,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``filmstack`` importable on executors (the stemming UDFs run
-    there).  The package is zipped into the shared folder once per
-    application and added with ``addPyFile``."""
+    """Make ``filmstack`` importable on executors, where the Python functions
+    of some jobs run.  Spark itself hands the zipped package out, so this works
+    for any shared folder.  It happens once per application."""
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED or not spark.conf.get("spark.checkpoint.dir", None):
+    if app in _SHIPPED:
         return
     root = Path(__file__).resolve().parent
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = Path(tempfile.mkdtemp(prefix="filmstack-package-")) / "filmstack.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(root.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, str(path.relative_to(root.parent)))
-    data = buf.getvalue()
-    digest = hashlib.sha1(data).hexdigest()[:12]
-    target = f"{shared_dir(spark)}/filmstack/package-{digest}.zip"
-    local = target.removeprefix("file:")
-    if "://" not in local:
-        Path(local).parent.mkdir(parents=True, exist_ok=True)
-        if not Path(local).exists():
-            Path(local).write_bytes(data)
-        spark.sparkContext.addPyFile(local)
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(app)
 
 
