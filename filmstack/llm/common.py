@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from filmstack.session import configure
+from filmstack.session import configure, ship_package
 from filmstack.sources.snapshot import table_path
 
 
@@ -35,6 +35,7 @@ def append_struct(
     """``df`` with a new struct column ``name``: ``compute`` gets the values of
     ``column`` of one Arrow batch as a list and returns one dict per value.
     All other columns pass through unchanged."""
+    ship_package(df.sparkSession)
     kind = T._parse_datatype_string(schema)
     out = T.StructType([*df.schema.fields, T.StructField(name, kind, True)])
     field = pa.field(name, to_arrow_type(kind))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmstack.llm.common import free_name, read_table
-from filmstack.session import work_area
+from filmstack.session import ship_package, work_area
 
 END_OF_TEXT = 1
 #: A Latin word with at most one closing mark: lower case and one model call
@@ -140,6 +140,7 @@ def write_token_files(
     several parts, so a frequent key does not fill one task.  An empty table
     gives an empty manifest."""
     spark, tie = docs.sparkSession, free_name(docs, "_row")
+    ship_package(spark)
     ordered = docs.select(key, text, F.monotonically_increasing_id().alias(tie))
     ordered = ordered.repartitionByRange(key, tie).sortWithinPartitions(key, tie).select(key, text)
     # One row per part comes to the driver.
