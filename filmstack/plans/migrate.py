@@ -2,7 +2,7 @@
 
 Per table, parents first:
 
-1. rows failing validation are quarantined with their reasons;
+1. rows failing validation are quarantined whole, with their reasons;
 2. of valid rows sharing a canonical id the first in source order is a
    candidate, later ones are skipped, and so are ids already stored;
 3. a link candidate whose reference has no stored parent is rejected;
@@ -39,13 +39,18 @@ class TableLoad:
     table: str
     inserted: DataFrame
     rejected: DataFrame
+    judged: DataFrame
     counts: tuple[int, int, int]
 
 
 def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
-               batch_time: Column) -> TableLoad:
+               batch_time: Column, judged: DataFrame | None = None) -> TableLoad:
     """Load one table's rows (any batch of them) into ``store``.
 
+    ``judged`` holds ids that earlier batches of the same load decided on,
+    inserted or not; their rows are skipped.  The result lists the ids that
+    this batch decided on.
+
     The checked rows and the candidates are each written once to the load's
     work folder, so the outputs and counts below read them instead of
     recomputing validation and first-wins selection."""
@@ -53,15 +58,16 @@ def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
     spec = TABLES[table]
     work = f"{store.root}/_work/{load_id}/{table}"
     checked = with_reasons(raw, table).withColumn("_bad", (F.size(REASONS) > 0).cast("int"))
-    checked.write.mode("overwrite").partitionBy("_bad").parquet(f"{work}/checked")
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bad").parquet(f"{work}/checked")
     checked = spark.read.parquet(f"{work}/checked")
     invalid = checked.where(F.col("_bad") == 1)
     valid = conform(canonicalize(checked.where(F.col("_bad") == 0), table), table, keep=(POSITION,))
 
     stored_ids = store.read(table, ["id"], exclude_load=load_id)
-    first_per_key(valid, ["id"]).join(stored_ids, "id", "left_anti").write.mode("overwrite").parquet(
-        f"{work}/candidates"
-    )
+    firsts = first_per_key(valid, ["id"]).join(stored_ids, "id", "left_anti")
+    if judged is not None:
+        firsts = firsts.join(judged, "id", "left_anti")
+    firsts.write.mode("overwrite").parquet(f"{work}/candidates")
     candidates = spark.read.parquet(f"{work}/candidates")
 
     kept = candidates
@@ -74,12 +80,21 @@ def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
 
     inserted = store.write_load(table, stamp(kept, batch_time, spec.entity), load_id)
 
-    # Candidates that lost a key or reference check.
-    conflicts = candidates.join(inserted.select("id"), "id", "left_anti").select(
-        "id", F.array(F.lit("conflict")).alias("reasons")
-    )
+    # Candidates that lost a reference or key check, with the columns at fault.
+    lost = candidates.join(inserted.select("id"), "id", "left_anti")
+    for col, parent in spec.refs:
+        parents = store.read(parent, [F.col("id").alias(col)]).distinct().withColumn(f"_{col}", F.lit(True))
+        lost = lost.join(parents, col, "left")
+    orphaned = F.array_compact(F.array(
+        *[F.when(F.col(f"_{col}").isNull(), F.lit(f"{col}: not stored")) for col, _ in spec.refs]
+    ).cast("array<string>"))
+    repeated = F.array(*[F.lit(f"{', '.join(key)}: not unique") for key in spec.unique])
+    reasons = F.when(F.size(orphaned) > 0, orphaned).otherwise(repeated)
+    conflicts = lost.select("id", reasons.alias("reasons"), F.to_json(F.struct(*candidates.columns)).alias("row"))
+    source = [c for c in checked.columns if c not in (REASONS, "_bad")]
     quarantine = invalid.select(
-        F.col("id").cast("string").alias("id"), F.col(REASONS).alias("reasons")
+        F.col("id").cast("string").alias("id"), F.col(REASONS).alias("reasons"),
+        F.to_json(F.struct(*source)).alias("row"),
     ).unionByName(conflicts)
     rejected = store.write_side(f"quarantine/tbl={table}", quarantine, load_id)
 
@@ -90,7 +105,7 @@ def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
     n_inserted = inserted.count()
     n_rejected = n_invalid + (n_candidates - n_inserted)
     n_skipped = n_rows - n_invalid - n_candidates
-    return TableLoad(table, inserted, rejected, (n_inserted, n_rejected, n_skipped))
+    return TableLoad(table, inserted, rejected, candidates.select("id"), (n_inserted, n_rejected, n_skipped))
 
 
 def migrate_snapshot(spark: SparkSession, scan: SnapshotScan, store: Store,

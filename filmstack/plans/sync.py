@@ -61,6 +61,11 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_at(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back; a replay overwrites it."""
+    return _materialize(df.sparkSession, df, path)
+
+
 def _cursor_rows(spark: SparkSession, changes: dict[str, DataFrame], cursors: dict) -> DataFrame:
     parts = []
     for key, changed in changes.items():
@@ -118,6 +123,8 @@ def sync_movies(ws: Workspace, cat: Catalogue, round_id: int | None = None,
             films_linked_to(cat, "person_film_work", "person_id", changes["person_modified"]).select(F.col("film_id").alias("id")),
         ],
     )
+    # Written once: the films and both link tables are restricted to it.
+    affected = _materialize(spark, affected.distinct(), f"{rdir}/affected")
     rebuilt = docs.movie_documents_for(cat, affected)
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, changes, cursors, saved_at)
 

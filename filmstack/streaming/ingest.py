@@ -6,6 +6,8 @@ one table after another in parents-first order, each drained with an
 (validation, first-wins per id, key and reference checks) against what is
 already stored, and writes its rows as its own load partition: a replayed
 micro-batch overwrites itself, so a restart neither loses nor duplicates.
+The ids that a micro-batch decides on are kept, so a later row of a rejected id
+is skipped, as it would be if all rows came at once.
 Source order inside a batch is (file, row) and batches follow arrival order.
 """
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from filmstack.plans.migrate import REPORT_SCHEMA, load_table
 from filmstack.sources.snapshot import declared_schema, with_position
-from filmstack.sources.store import Store
+from filmstack.sources.store import LOAD, Store
 from filmstack.specs import LOAD_ORDER
 
 
@@ -33,7 +35,12 @@ class SnapshotStreamIngest:
     def _process(self, table: str):
         def run(batch: DataFrame, epoch: int) -> None:
             load_id = f"s{epoch:012d}"
-            result = load_table(self.store, table, batch, load_id, self.batch_time)
+            name = f"judged/tbl={table}"
+            # Names sort by epoch; a replay sees what its first attempt saw.
+            self.store.write_side(name, self.spark.createDataFrame([], "id string"), load_id)
+            before = self.store.read_side(name).where(F.col(LOAD) < load_id).select("id")
+            result = load_table(self.store, table, batch, load_id, self.batch_time, before)
+            self.store.write_side(name, result.judged, load_id)
             row = self.spark.createDataFrame([(table, *result.counts)], REPORT_SCHEMA)
             self.store.write_side(f"stream_reports/tbl={table}", row.drop("tbl"), load_id)
         return run

@@ -5,8 +5,9 @@ Changed rows of film_work, genre and person arrive as files in
 of change events, so a single query (one writer per collection) updates all
 three collections.  Each micro-batch re-reads the whole catalogue, rebuilds
 the documents of every film the batch's changes affect, upserts them with
-the micro-batch id as the batch, and appends the latest modified per cursor
-key after the writes.  The stream checkpoint records progress; a replayed
+the micro-batch id as the batch, and keeps rejected documents beside them.
+After the writes each cursor moves to the latest modified of the batch's valid
+rows, but never back.  The stream checkpoint records progress; a replayed
 micro-batch overwrites its own partitions.
 """
 
@@ -22,7 +23,7 @@ from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import open_catalogue
 from filmstack.operators.changes import films_linked_to
 from filmstack.operators.document_checks import split_documents
-from filmstack.plans.sync import Workspace
+from filmstack.plans.sync import Workspace, materialize_at
 from filmstack.sources.snapshot import declared_schema
 from filmstack.specs import DOCUMENTS, ENTITY_TABLES
 
@@ -63,6 +64,7 @@ class ContinuousSync:
             F.col("id").isNotNull()
         )
         ids = {t: events.where(F.col("tbl") == t).select("id").distinct() for t in ENTITY_TABLES}
+        rdir = self.ws.round_dir(epoch)
         affected = reduce(
             DataFrame.unionByName,
             [
@@ -71,6 +73,7 @@ class ContinuousSync:
                 films_linked_to(cat, "person_film_work", "person_id", ids["person"]).select(F.col("film_id").alias("id")),
             ],
         )
+        affected = materialize_at(affected.distinct(), f"{rdir}/affected")
         built = {
             "movies": docs.movie_documents_for(cat, affected),
             "genres": docs.genre_documents(cat).join(ids["genre"], "id", "left_semi"),
@@ -78,9 +81,18 @@ class ContinuousSync:
         }
         colls = self.collections()
         for name, frame in built.items():
-            valid, _ = split_documents(frame, DOCUMENTS[name])
+            frame = materialize_at(frame, f"{rdir}/{name}-built")
+            valid, rejected = split_documents(frame, DOCUMENTS[name])
+            rejected.write.mode("overwrite").parquet(f"{rdir}/{name}-rejected")
             colls[name].upsert(valid, epoch)
-        latest = events.groupBy("tbl").agg(F.max("modified").alias("modified"))
+        valid_events = reduce(
+            DataFrame.unionByName,
+            [
+                events.where(F.col("tbl") == t).join(cat.valid(t).select("id", "modified"), ["id", "modified"], "left_semi")
+                for t in ENTITY_TABLES
+            ],
+        )
+        latest = valid_events.groupBy("tbl").agg(F.max("modified").alias("modified"))
         cursors = reduce(
             DataFrame.unionByName,
             [
@@ -89,7 +101,10 @@ class ContinuousSync:
                 for k in keys
             ],
         )
-        self.ws.cursor_log().append(cursors)
+        log = self.ws.cursor_log()
+        saved = log.read().groupBy("key").agg(F.max_by("modified", "saved_at").alias("saved"))
+        ahead = cursors.join(saved, "key", "left").where(F.col("saved").isNull() | (F.col("modified") > F.col("saved")))
+        log.append(materialize_at(ahead.select("key", "modified"), f"{rdir}/cursors"))
 
     def run_available(self) -> None:
         """Process every change file landed so far."""
