@@ -16,14 +16,14 @@ import base64
 import hashlib
 import sys
 from array import array
-from functools import cache, partial
+from functools import partial
 
 import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstack.llm.common import append_struct, free_name, read_table
+from filmstack.llm.common import append_struct, free_name, read_table, worker_table
 from filmstack.llm.token_files import tokenizer_file
 
 #: How the vocabulary splits text before merging.
@@ -96,7 +96,7 @@ class BytePairs(dict):
     """Encoder for one rank file; as a dict, the ids of words that follow a
     single space, kept up to ``most`` entries."""
 
-    def __init__(self, rank_file: str, pattern: str = PIECES, most: int = 500_000):
+    def __init__(self, rank_file: str, pattern: str = PIECES, most: int = 300_000):
         with open(rank_file, "rb") as file:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
         self.tokens = {i: t for t, i in self.ranks.items()}
@@ -172,8 +172,7 @@ class BytePairs(dict):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-#: One encoder per rank file and Python worker, kept between tasks.
-byte_pairs = cache(BytePairs)
+byte_pairs = partial(worker_table, BytePairs)
 
 
 def _round_trip(texts: list[str | None], rank_file: str, keep_ids: bool) -> list[dict]:

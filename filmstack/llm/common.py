@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,17 @@ from filmstack.session import configure, ship_package
 from filmstack.sources.snapshot import table_path
 
 
+#: Up to this many rows are computed at once.
+ROWS = 1_000
+
+
+@lru_cache(maxsize=1)
+def worker_table(make: Callable, *args):
+    """``make(*args)``, kept in a Python worker between its tasks.  Only the
+    last table is kept, since workers outlive the jobs that need one."""
+    return make(*args)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
     return spark.read.parquet(table_path(root, name))
@@ -45,7 +56,7 @@ def append_struct(
 def _append(
     batches: Iterator[pa.RecordBatch], column: str, compute: Callable, field: pa.Field
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
         values = batch.column(batch.schema.get_field_index(column)).to_pylist()
         made = pa.array(compute(values), type=field.type)
         yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, field.name])

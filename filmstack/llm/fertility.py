@@ -12,7 +12,7 @@ any band are rejected.
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstack.llm.common import append_struct, free_name, read_table
+from filmstack.llm.common import append_struct, free_name, read_table, worker_table
 from filmstack.llm.token_files import tokenizer_file
 from filmstack.session import materialize
 
@@ -44,7 +44,7 @@ class Pieces(dict):
     """Piece ids of words as 16- or 32-bit integers in bytes, kept up to
     ``most`` entries."""
 
-    def __init__(self, model_file: str, most: int = 500_000):
+    def __init__(self, model_file: str, most: int = 300_000):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.kind = "<u2" if len(self.model) <= 1 << 16 else "<u4"
         self.is_byte = np.array([self.model.is_byte(i) for i in range(len(self.model))])
@@ -62,8 +62,7 @@ class Pieces(dict):
         return made
 
 
-#: One table per model file and Python worker, kept between tasks.
-pieces = cache(Pieces)
+pieces = partial(worker_table, Pieces)
 
 
 def _repeated_words(words: list[bytes]) -> int:

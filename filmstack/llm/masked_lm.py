@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstack.llm.common import append_struct, free_name, read_table
+from filmstack.llm.common import append_struct, free_name, read_table, worker_table
 from filmstack.session import materialize, ship_package
 
 #: Classes of each kind; tokens are all pairs.
@@ -57,7 +57,7 @@ def frequent_words(docs: DataFrame, text: str = "text") -> tuple[list[str], np.n
 class Tokens(dict):
     """Token numbers of words as spelled."""
 
-    def __init__(self, top: tuple[str, ...], most: int = 500_000):
+    def __init__(self, top: tuple[str, ...], most: int = 300_000):
         self.top, self.most = {w: i for i, w in enumerate(top)}, most
 
     def __missing__(self, word: bytes) -> int:
@@ -74,7 +74,7 @@ class Tokens(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-tokens = cache(Tokens)
+tokens = partial(worker_table, Tokens)
 
 
 class Network:

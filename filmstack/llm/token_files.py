@@ -17,7 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmstack.llm.common import free_name, read_table
+from filmstack.llm.common import free_name, read_table, worker_table
 from filmstack.session import ship_package, work_area
 
 END_OF_TEXT = 1
@@ -53,7 +53,7 @@ class WordIds(dict):
     are those of its words in a row.  Words are encoded on first sight and
     kept up to ``most`` entries; rarer words are encoded each time."""
 
-    def __init__(self, model_file: str, most: int = 500_000):
+    def __init__(self, model_file: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(model_file)
@@ -91,8 +91,7 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
-#: One table per model file and Python worker, kept between tasks.
-word_ids = cache(WordIds)
+word_ids = partial(worker_table, WordIds)
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, model_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
