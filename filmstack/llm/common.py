@@ -27,6 +27,8 @@ def worker_table(make: Callable, *args):
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
+    # Rows hold whole texts, so fewer of them travel to Python at once.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS))
     return spark.read.parquet(table_path(root, name))
 
 
@@ -60,3 +62,5 @@ def _append(
         values = batch.column(batch.schema.get_field_index(column)).to_pylist()
         made = pa.array(compute(values), type=field.type)
         yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, field.name])
+    # The worker lives on; what Arrow keeps for reuse would count against the next job.
+    pa.default_memory_pool().release_unused()
