@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstack.functions.ids import canonical_uuid as canon
-from filmstack.operators import analysis, changes, constraints, search
+from filmstack.operators import analysis, answers, changes, constraints, search
 from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import Catalogue, open_catalogue
 from filmstack.operators.validation import conformed_valid, quality_report, validate_rows as _validate
 from filmstack.plans import sync
 from filmstack.plans.migrate import migrate_snapshot as _migrate
 from filmstack.session import configure, materialize, work_area
+from filmstack.sources.export import bulk_index_lines, write_lines
 from filmstack.sources.snapshot import SnapshotScan, table_path
 from filmstack.sources.store import Store
-from filmstack.specs import LOAD_ORDER, MOVIES, TABLES
+from filmstack.specs import GENRES, LOAD_ORDER, MOVIES, PERSONS, TABLES
 
 # Batch time stamped on rows by the load jobs unless the caller passes one.
 DEFAULT_BATCH_TIME = "2024-01-01 00:00:00"
@@ -221,12 +222,21 @@ def migrate_snapshot(spark: SparkSession, root: str, batch_time: str = DEFAULT_B
 
 def bulk_actions(spark: SparkSession, root: str) -> DataFrame:
     """Movie documents as bulk-index lines, written as text and read back."""
-    from filmstack.sources.export import bulk_index_lines, write_lines
-
     lines = bulk_index_lines(docs.movie_documents(_cat(spark, root)), MOVIES)
     return write_lines(spark, lines, work_area(spark, "bulk"))
 
 
+def export_genres_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Genre and person documents as bulk-index lines, with a folder of text
+    files for each collection."""
+    cat, folder = _cat(spark, root), work_area(spark, "bulk")
+    parts = []
+    for spec, built in ((GENRES, docs.genre_documents(cat)), (PERSONS, docs.person_documents(cat))):
+        lines = write_lines(spark, bulk_index_lines(built, spec), f"{folder}/{spec.collection}")
+        parts.append(lines.select(F.lit(spec.collection).alias("collection"), "id", "line"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _workspace(spark: SparkSession, root: str) -> sync.Workspace:
     return sync.Workspace(spark, work_area(spark, "sync"), seed_log=_log(spark, root))
 
@@ -248,6 +258,20 @@ def sync_round(spark: SparkSession, root: str) -> DataFrame:
     return sync.sync_round(_workspace(spark, root), _cat(spark, root))
 
 
+def sync_late_commits(spark: SparkSession, root: str, lookback: timedelta = timedelta(days=30)) -> DataFrame:
+    """One round of all collections that also takes rows committed late: up to
+    ``lookback`` before the saved cursors.  Returns the written documents."""
+    ws = _workspace(spark, root)
+    sync.sync_round(ws, _cat(spark, root), lookback=lookback)
+    return sync.all_documents(ws)
+
+
+def link_change_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Movie documents rebuilt because their credits or genre links changed."""
+    changed = spark.read.parquet(table_path(root, "link_changes"))
+    return sync.sync_link_changes(_workspace(spark, root), _cat(spark, root), changed).collection
+
+
 def rebuild_all_documents(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     location = work_area(spark, "rebuild")
@@ -307,6 +331,11 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return analysis.vocabulary_size(analyze_fields(spark, root))
 
 
+def search_term_demand(spark: SparkSession, root: str) -> DataFrame:
+    """How often each term is searched and how many documents hold it."""
+    return analysis.term_demand(_requests(spark, root), analyze_fields(spark, root))
+
+
 def match_text(spark: SparkSession, root: str) -> DataFrame:
     post = materialize(analyze_fields(spark, root), "postings")
     return search.match_text(_requests(spark, root), post)
@@ -328,7 +357,7 @@ def answer_search_queries(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     movies = materialize(docs.movie_documents(cat), "movies")
     post = materialize(analysis.postings({"movies": movies}), "postings")
-    return search.answer_search_queries(_requests(spark, root), movies, post)
+    return answers.answer_search_queries(_requests(spark, root), movies, post)
 
 
 def credit_concentration(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

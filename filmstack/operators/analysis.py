@@ -129,3 +129,15 @@ def vocabulary_size(post: DataFrame, rsd: float = 0.01) -> DataFrame:
     return post.groupBy("collection", "field").agg(
         F.approx_count_distinct("term", rsd).cast("double").alias("terms")
     )
+
+
+def term_demand(requests: DataFrame, post: DataFrame) -> DataFrame:
+    """collection, term, requests, documents for every term that a request
+    names.  Requests with one text are counted before they are analysed."""
+    texts = distinct_requests(requests).groupBy("collection", "text").agg(F.count(F.lit(1)).alias("n"))
+    terms = texts.select("collection", "n", F.explode(F.array_distinct(analyzed_terms(F.col("text")))).alias("term"))
+    asked = terms.groupBy("collection", "term").agg(F.sum("n").alias("requests"))
+    held = post.groupBy("collection", "term").agg(F.countDistinct("id").alias("documents"))
+    return asked.join(held, ["collection", "term"], "left").select(
+        "collection", "term", "requests", F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents")
+    )

@@ -12,18 +12,20 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstack.functions.ids import canonical_uuid
 from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import Catalogue
-from filmstack.operators.changes import changed_entities, cursor_values, films_linked_to, ts_literal
+from filmstack.operators.changes import changed_entities, cursor_bound, cursor_values, films_linked_to, ts_literal
 from filmstack.operators.document_checks import split_documents
 from filmstack.sources.collections import Collection
 from filmstack.sources.cursors import CursorLog
-from filmstack.specs import DOCUMENTS, FLAT_CURSORS, GENRES, MOVIE_CURSORS, MOVIES, PERSONS
+from filmstack.specs import DOCUMENTS, FLAT_CURSORS, GENRES, LINK_CURSOR, MOVIE_CURSORS, MOVIES, PERSONS
 
 
 @dataclass
@@ -73,7 +75,7 @@ def _cursor_rows(spark: SparkSession, changes: dict[str, DataFrame], cursors: di
         fallback = ts_literal(cur) if cur is not None else F.lit(None).cast("timestamp")
         parts.append(
             changed.agg(F.max("modified").alias("m")).select(
-                F.lit(key).alias("key"), F.coalesce("m", fallback).alias("modified")
+                F.lit(key).alias("key"), F.greatest("m", fallback).alias("modified")
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -105,14 +107,15 @@ def _finish(ws: Workspace, coll: Collection, round_id: int, rebuilt: DataFrame,
 
 
 def sync_movies(ws: Workspace, cat: Catalogue, round_id: int | None = None,
-                saved_at: Column | None = None) -> RoundResult:
-    """Rebuild every film affected since the three movie cursors."""
+                saved_at: Column | None = None, lookback: timedelta | None = None) -> RoundResult:
+    """Rebuild every film affected since the three movie cursors, or since
+    ``lookback`` before them."""
     spark = ws.spark
     round_id = round_id or new_round_id()
     rdir = ws.round_dir(round_id)
     cursors = cursor_values(ws.cursor_log().read(), tuple(MOVIE_CURSORS))
     changes = {
-        key: _materialize(spark, changed_entities(cat, table, cursors[key]), f"{rdir}/changes/{key}")
+        key: _materialize(spark, changed_entities(cat, table, cursors[key], lookback), f"{rdir}/changes/{key}")
         for key, table in MOVIE_CURSORS.items()
     }
     affected = reduce(
@@ -129,38 +132,63 @@ def sync_movies(ws: Workspace, cat: Catalogue, round_id: int | None = None,
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, changes, cursors, saved_at)
 
 
-def _sync_flat(ws: Workspace, cat: Catalogue, key: str, spec, build, round_id, saved_at) -> RoundResult:
+def _sync_flat(ws: Workspace, cat: Catalogue, key: str, spec, build, round_id, saved_at, lookback) -> RoundResult:
     spark = ws.spark
     round_id = round_id or new_round_id()
     rdir = ws.round_dir(round_id)
     cursors = cursor_values(ws.cursor_log().read(), (key,))
     table = FLAT_CURSORS[key]
-    changed = _materialize(spark, changed_entities(cat, table, cursors[key]), f"{rdir}/changes/{key}")
+    changed = _materialize(spark, changed_entities(cat, table, cursors[key], lookback), f"{rdir}/changes/{key}")
     entity = cat.entity(table).join(changed.select("id"), "id", "left_semi")
     rebuilt = build(entity)
     return _finish(ws, ws.collection(spec.collection), round_id, rebuilt, spec, {key: changed}, cursors, saved_at)
 
 
 def sync_genres(ws: Workspace, cat: Catalogue, round_id: int | None = None,
-                saved_at: Column | None = None) -> RoundResult:
+                saved_at: Column | None = None, lookback: timedelta | None = None) -> RoundResult:
     return _sync_flat(ws, cat, "genres_table", GENRES,
-                      lambda g: g.select("id", "name", "description"), round_id, saved_at)
+                      lambda g: g.select("id", "name", "description"), round_id, saved_at, lookback)
 
 
 def sync_persons(ws: Workspace, cat: Catalogue, round_id: int | None = None,
-                 saved_at: Column | None = None) -> RoundResult:
+                 saved_at: Column | None = None, lookback: timedelta | None = None) -> RoundResult:
     return _sync_flat(ws, cat, "persons_table", PERSONS,
-                      lambda p: p.select("id", "full_name"), round_id, saved_at)
+                      lambda p: p.select("id", "full_name"), round_id, saved_at, lookback)
+
+
+def sync_link_changes(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: int | None = None,
+                      saved_at: Column | None = None) -> RoundResult:
+    """Rebuild the films that a link change after the cursor ``link_changes``
+    names, before or after the change.  Link rows carry no time of their own,
+    so the other rounds don't see them."""
+    round_id = round_id or new_round_id()
+    cursors = cursor_values(ws.cursor_log().read(), (LINK_CURSOR,))
+    bound = cursor_bound(cursors[LINK_CURSOR])
+    taken = log if bound is None else log.where(F.col("changed_at") > bound)
+    films = F.array(canonical_uuid(F.col("old_film_work_id")), canonical_uuid(F.col("film_work_id")))
+    named = taken.select(F.explode(films).alias("id"), F.col("changed_at").alias("modified"))
+    named = named.groupBy("id").agg(F.max("modified").alias("modified"))
+    named = _materialize(ws.spark, named, f"{ws.round_dir(round_id)}/changes/{LINK_CURSOR}")
+    rebuilt = docs.movie_documents_for(cat, named)
+    return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, {LINK_CURSOR: named}, cursors, saved_at)
+
+
+def all_documents(ws: Workspace) -> DataFrame:
+    """The current documents of all collections with the fields of each; fields
+    that a collection doesn't have are null."""
+    parts = [ws.collection(name).current().withColumn("collection", F.lit(name)) for name in DOCUMENTS]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return merged.select("collection", *dict.fromkeys(f for spec in DOCUMENTS.values() for f in spec.names))
 
 
 def sync_round(ws: Workspace, cat: Catalogue, round_id: int | None = None,
-               saved_at: Column | None = None) -> DataFrame:
+               saved_at: Column | None = None, lookback: timedelta | None = None) -> DataFrame:
     """Movies, genres and persons in turn; key, modified, written per cursor."""
     round_id = round_id or new_round_id()
     results = [
-        sync_movies(ws, cat, round_id, saved_at),
-        sync_genres(ws, cat, round_id, saved_at),
-        sync_persons(ws, cat, round_id, saved_at),
+        sync_movies(ws, cat, round_id, saved_at, lookback),
+        sync_genres(ws, cat, round_id, saved_at, lookback),
+        sync_persons(ws, cat, round_id, saved_at, lookback),
     ]
     rows = reduce(
         DataFrame.unionByName,

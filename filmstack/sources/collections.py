@@ -52,6 +52,7 @@ class Collection:
         )
 
     def compact(self, new_path: str) -> "Collection":
+        """The current documents, each stored once, as a new collection."""
         out = Collection(self.spark, new_path, self.spec)
-        self.current().withColumn(BATCH, F.lit(0).cast("bigint")).write.mode("overwrite").partitionBy(BATCH).parquet(out.path)
+        out.upsert(self.current(), 0)
         return out

@@ -120,6 +120,8 @@ MOVIE_CURSORS = {
     "person_modified": "person",
 }
 FLAT_CURSORS = {"genres_table": "genre", "persons_table": "person"}
+# Follows the log of link changes.
+LINK_CURSOR = "link_changes"
 CURSOR_TABLES = {**MOVIE_CURSORS, **FLAT_CURSORS}
 
 
