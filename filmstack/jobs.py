@@ -272,6 +272,15 @@ def link_change_sync(spark: SparkSession, root: str) -> DataFrame:
     return sync.sync_link_changes(_workspace(spark, root), _cat(spark, root), changed).collection
 
 
+def delete_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents that remain after the deletions log was applied to newly
+    built collections."""
+    ws, cat = _workspace(spark, root), _cat(spark, root)
+    sync.rebuild_all(spark, cat, f"{ws.root}/collections")
+    sync.sync_deletions(ws, cat, spark.read.parquet(table_path(root, "deletions")))
+    return sync.all_documents(ws)
+
+
 def rebuild_all_documents(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     location = work_area(spark, "rebuild")

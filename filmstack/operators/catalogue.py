@@ -73,6 +73,14 @@ class Catalogue:
             self._cache[key] = newest_per_id(self.valid(table))
         return self._cache[key]
 
+    def without(self, removed: dict[str, DataFrame]) -> Catalogue:
+        """This catalogue without the entities in ``removed[table]`` (column
+        ``id``).  Documents built from it lose their links to them as well."""
+        rest = Catalogue(self.scan, self.relax, self.sources)
+        for table, ids in removed.items():
+            rest._cache[f"view:{table}"] = self.entity(table).join(ids.select("id"), "id", "left_anti")
+        return rest
+
     @property
     def films(self) -> DataFrame:
         return self.entity("film_work")

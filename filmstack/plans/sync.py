@@ -25,7 +25,17 @@ from filmstack.operators.changes import changed_entities, cursor_bound, cursor_v
 from filmstack.operators.document_checks import split_documents
 from filmstack.sources.collections import Collection
 from filmstack.sources.cursors import CursorLog
-from filmstack.specs import DOCUMENTS, FLAT_CURSORS, GENRES, LINK_CURSOR, MOVIE_CURSORS, MOVIES, PERSONS
+from filmstack.specs import (
+    DELETION_CURSOR,
+    DOCUMENTS,
+    ENTITY_TABLES,
+    FLAT_CURSORS,
+    GENRES,
+    LINK_CURSOR,
+    MOVIE_CURSORS,
+    MOVIES,
+    PERSONS,
+)
 
 
 @dataclass
@@ -173,6 +183,50 @@ def sync_link_changes(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: i
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, {LINK_CURSOR: named}, cursors, saved_at)
 
 
+def deleted_entities(cat: Catalogue, log: DataFrame) -> DataFrame:
+    """tbl, id, deleted_at (the latest) of the view's entities that the log
+    deletes.  One created after its last deletion was inserted again and stays,
+    as does one whose creation time is unknown."""
+    named = log.select("tbl", canonical_uuid(F.col("id")).alias("id"), "deleted_at")
+    latest = named.groupBy("tbl", "id").agg(F.max("deleted_at").alias("deleted_at"))
+    entities = reduce(
+        DataFrame.unionByName,
+        [cat.entity(t).select(F.lit(t).alias("tbl"), "id", "created") for t in ENTITY_TABLES],
+    )
+    return entities.join(latest, ["tbl", "id"]).where(F.col("deleted_at") >= F.col("created")).drop("created")
+
+
+def sync_deletions(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: int | None = None,
+                   saved_at: Column | None = None) -> None:
+    """Remove the documents of entities deleted after the cursor ``deletions``,
+    and rebuild the remaining movies that named a deleted genre or person.
+
+    The tables still hold deleted rows, so the rebuilt movies leave out what the
+    whole log deletes, not only what is new."""
+    spark, round_id = ws.spark, round_id or new_round_id()
+    rdir = ws.round_dir(round_id)
+    bound = cursor_bound(cursor_values(ws.cursor_log().read(), (DELETION_CURSOR,))[DELETION_CURSOR])
+    taken = log if bound is None else log.where(F.col("deleted_at") > bound)
+    cursor = taken.agg(F.max("deleted_at").alias("modified")).where(F.col("modified").isNotNull())
+    cursor = _materialize(spark, cursor.select(F.lit(DELETION_CURSOR).alias("key"), "modified"), f"{rdir}/deletions-cursor")
+    if cursor.isEmpty():
+        return
+    deleted = _materialize(spark, deleted_entities(cat, log), f"{rdir}/deleted")
+    gone = {t: deleted.where(F.col("tbl") == t) for t in ENTITY_TABLES}
+    new = gone if bound is None else {t: ids.where(F.col("deleted_at") > bound) for t, ids in gone.items()}
+
+    named = films_linked_to(cat, "genre_film_work", "genre_id", new["genre"]).select(F.col("film_id").alias("id"))
+    credited = films_linked_to(cat, "person_film_work", "person_id", new["person"]).select(F.col("film_id").alias("id"))
+    touched = _materialize(spark, named.unionByName(credited).distinct(), f"{rdir}/touched")
+    built = _materialize(spark, docs.movie_documents_for(cat.without(gone), touched), f"{rdir}/movies-built")
+    valid, rejected = split_documents(built, MOVIES)
+    rejected.write.mode("overwrite").parquet(f"{rdir}/movies-rejected")
+    ws.collection("movies").upsert(valid, round_id, new["film_work"])
+    for name, table in (("genres", "genre"), ("persons", "person")):
+        ws.collection(name).upsert(spark.createDataFrame([], DOCUMENTS[name].ddl), round_id, new[table])
+    ws.cursor_log().append(cursor, saved_at)
+
+
 def all_documents(ws: Workspace) -> DataFrame:
     """The current documents of all collections with the fields of each; fields
     that a collection doesn't have are null."""

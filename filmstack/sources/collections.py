@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from filmstack.specs import DocumentSpec
 
 BATCH = "batch"
+#: True in a row that marks its id as removed, else null.
+REMOVED = "_removed"
 
 
 class Collection:
@@ -27,27 +29,37 @@ class Collection:
 
     @property
     def schema(self) -> T.StructType:
-        return T._parse_datatype_string(f"struct<{self.spec.ddl}, {BATCH}: bigint>")
+        return T._parse_datatype_string(f"struct<{self.spec.ddl}, {REMOVED}: boolean, {BATCH}: bigint>")
 
     def ensure(self) -> "Collection":
         empty = self.spark.createDataFrame([], self.schema)
         empty.write.mode("ignore").partitionBy(BATCH).parquet(self.path)
         return self
 
-    def versions(self) -> DataFrame:
+    def _history(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def upsert(self, docs: DataFrame, batch: int) -> int:
-        """Write ``docs`` as batch ``batch``; returns the documents written."""
-        docs.select(*self.spec.names).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch}")
+    def versions(self) -> DataFrame:
+        return self._history().where(F.col(REMOVED).isNull()).drop(REMOVED)
+
+    def upsert(self, docs: DataFrame, batch: int, removed: DataFrame | None = None) -> int:
+        """Write ``docs`` as batch ``batch`` and mark the ids in ``removed``
+        (column ``id``, none of them in ``docs``) as removed; returns the
+        documents written."""
+        rows = docs.select(*self.spec.names)
+        if removed is not None:
+            marks = removed.select("id", F.lit(True).alias(REMOVED))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch}")
         return self.versions().where(F.col(BATCH) == batch).count()
 
     def current(self) -> DataFrame:
         fields = [n for n in self.spec.names if n != "id"]
         return (
-            self.versions()
+            self._history()
             .groupBy("id")
-            .agg(F.max_by(F.struct(*fields), F.col(BATCH)).alias("_d"))
+            .agg(F.max_by(F.struct(REMOVED, *fields), F.col(BATCH)).alias("_d"))
+            .where(F.col(f"_d.{REMOVED}").isNull())
             .select("id", *[F.col(f"_d.{f}").alias(f) for f in fields])
         )
 

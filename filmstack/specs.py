@@ -122,6 +122,8 @@ MOVIE_CURSORS = {
 FLAT_CURSORS = {"genres_table": "genre", "persons_table": "person"}
 # Follows the log of link changes.
 LINK_CURSOR = "link_changes"
+# Follows the log of deletions.
+DELETION_CURSOR = "deletions"
 CURSOR_TABLES = {**MOVIE_CURSORS, **FLAT_CURSORS}
 
 

@@ -84,6 +84,33 @@ def test_link_changes(spark, root):
     assert sync.sync_link_changes(ws, cat, log).written == 0
 
 
+def test_deletions(spark, root):
+    # A made-up log: odd spelling, a repeat, unknown ids, and a film inserted again later.
+    deletions = [
+        (P1.upper(), "person", ts(D2)), (P1, "person", ts(D2)), (G2, "genre", ts(D1)), (F3, "film_work", ts(D2)),
+        (F1, "film_work", ts("2023-12-01 00:00:00")), (uid(98), "person", ts(D2)), ("n/a", "genre", ts(D2)), (P2, "genre", ts(D2)),
+    ]
+    log = spark.createDataFrame(deletions, "id string, tbl string, deleted_at timestamp")
+    log.write.mode("overwrite").parquet(f"{root}/deletions.parquet")
+    left = jobs.delete_documents(spark, root)
+    assert rows(left.select("collection", "id")) == sorted(
+        [("movies", i) for i in (F1, F2, F4)] + [("genres", G1)] + [("persons", i) for i in (P2, P3, P4)]
+    )
+    movies = {r.id: r for r in left.where("collection = 'movies'").collect()}
+    assert (movies[F1].genre, movies[F1].actors_names, movies[F1].director) == (["Sci-Fi"], ["Ann Lee"], ["Ann Lee"])
+    assert (movies[F2].genre, movies[F2].director, movies[F4].genre) == ([], ["Иван Петров"], ["Sci-Fi"])
+
+    # In two rounds, the second still leaves out what the first deleted.
+    ws, cat = jobs._workspace(spark, root), open_catalogue(spark, root)
+    sync.rebuild_all(spark, cat, f"{ws.root}/collections")
+    sync.sync_deletions(ws, cat, log.where("tbl = 'genre' AND deleted_at = '2024-01-01'"))
+    sync.sync_deletions(ws, cat, log)
+    assert rows(sync.all_documents(ws)) == rows(left)
+    before = ws.collection("movies").versions().count()
+    sync.sync_deletions(ws, cat, log)
+    assert ws.collection("movies").versions().count() == before
+
+
 def test_lookback_takes_late_rows(spark, root):
     late = jobs.sync_late_commits(spark, root)
     assert {r.id for r in late.where("collection = 'movies'").collect()} == {F1, F2, F3, F4}
