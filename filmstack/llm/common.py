@@ -7,6 +7,7 @@ from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -16,6 +17,8 @@ from filmstack.sources.snapshot import table_path
 
 #: Up to this many rows are computed at once.
 ROWS = 1_000
+#: Up to this many rows of at most three numbers go to every executor.
+MOST_SENT = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -42,6 +45,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
+def sendable(df: DataFrame, most: int = MOST_SENT) -> DataFrame:
+    """``df``, marked for sending to every executor if it is small enough."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def append_struct(
     df: DataFrame, name: str, schema: str, column: str, compute: Callable[[list], list[dict]]
 ) -> DataFrame:

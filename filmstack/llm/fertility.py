@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstack.llm.common import append_struct, free_name, read_table, worker_table
+from filmstack.llm.common import append_struct, free_name, read_table, sendable, worker_table
 from filmstack.llm.token_files import tokenizer_file
 from filmstack.session import materialize
 
@@ -30,6 +30,8 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 3.0
 #: A text of this many words gets a band wider by the square root of 2.
 SCATTER_WORDS = 200
+#: Bands of up to this many languages go to every executor.
+MOST_LANGUAGES = 100_000
 #: Least half width of each measure's band.
 LEAST_WIDTH = {"chars_per_piece": 0.1, "byte_share": 0.05, "relative_entropy": 0.1}
 _SYMBOLS = b"#*$%&|<>"
@@ -145,6 +147,8 @@ def rate_documents(
         .agg(*quartiles)
         .select(key, F.struct(*[f"_{m}" for m in LEAST_WIDTH]).alias(f"{key}_"))
     )
+    # Sent out, so that a language with most of the documents is not one task's.
+    bands = sendable(materialize(bands, "fertility-bands"), MOST_LANGUAGES)
     scatter = F.sqrt(1 + F.lit(SCATTER_WORDS) / words)
     inside = F.lit(True)
     for m, least in LEAST_WIDTH.items():
@@ -166,7 +170,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return rate_documents(docs, model, keep_text=False).select("doc_id", "lang", "quality.*")
 
 
-def keep_good(docs: DataFrame, model_file: str) -> DataFrame:
-    """The documents that the rules keep, with their own columns."""
-    rated = rate_documents(docs, model_file)
-    return rated.where(F.col(f"{rated.columns[-1]}.kept")).select(*docs.columns)
+def keep_good(docs: DataFrame, model_file: str, lang: str = "lang", text: str = "text") -> DataFrame:
+    """The documents that the rules keep, with their own columns.
+
+    Language and text decide alone, so the rejected ones are taken out by a hash
+    of both, and texts are neither written nor shuffled on the way."""
+    key = F.xxhash64(F.coalesce(F.col(lang), F.lit("")), F.col(text))
+    texts = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), key.alias("text_key"))
+    rated = rate_documents(texts, model_file, keep_text=False)
+    name = free_name(docs, "rejected")
+    rejected = rated.where(~F.col("quality.kept")).select(F.col("text_key").alias(name)).distinct()
+    return docs.join(sendable(materialize(rejected, "rejected-texts")), key == F.col(name), "left_anti")

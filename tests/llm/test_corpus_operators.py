@@ -135,7 +135,8 @@ def test_quality_rules(spark, docs, empty):
     assert found[5].n_words == 0 and found[5].base_failed and not found[5].kept
     assert found[12].n_words == found[12].n_repeat_words == 180 and not found[12].kept
     assert found[12].n_symbols == 540
-    assert fertility.keep_good(docs, model).columns == docs.columns
+    good = fertility.keep_good(docs, model)
+    assert good.columns == docs.columns and good.count() == rated.where("quality_.kept").count()
     assert fertility.keep_good(empty, model).count() == 0
 
     clean = [(i, prose(100 + i, 200), "en") for i in range(60)]
