@@ -1,7 +1,8 @@
 """Removing lines that a site repeats on many of its pages.
 
 A line is boilerplate where the share of a site's pages that hold it exceeds a
-ratio.  The share is relative to the site, so a menu of a small site counts as
+ratio.  Copies of a page count once, or a text with many copies would lose its
+own lines everywhere.  The share is relative to the site, so a menu of a small site counts as
 much as one of a large site, and a sentence that many sites quote once stays.
 """
 
@@ -51,12 +52,14 @@ def boilerplate_lines(
     pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """One row (site, key) for every line that more than ``max_ratio`` of a
-    site's pages hold.  Lines of spaces alone are never among them."""
+    site's pages hold.  Pages with the same lines count as one.  Lines of spaces
+    alone are never among them."""
     filled = F.filter(_lines(F.col(text)), lambda x: F.trim(x) != "")
     # A null key stands for the page itself, so one aggregation counts both.
     keys = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(F.transform(filled, _key)))
+    different = pages.select(F.col(site).alias("site"), keys.alias("keys")).distinct()
     counted = (
-        pages.select(F.col(site).alias("site"), F.explode(keys).alias("key"))
+        different.select("site", F.explode("keys").alias("key"))
         .groupBy("site", "key")
         .agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") > max_ratio * min_pages)
@@ -69,19 +72,25 @@ def boilerplate_lines(
 
 
 def drop_site_lines(
-    pages: DataFrame, site: str, text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: str,
+    text: str = "text",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``pages`` without the boilerplate lines in ``text``, and a column
     ``lines_dropped`` (or ``lines_dropped_`` if that name is taken).
 
     Every copy of such a line goes.  Other lines keep their order and spelling.
     A null text stays null and an empty one empty.  Rows without a site count
-    as one site.  Repeated rows count as pages of their own.  Sites under
-    ``min_pages`` pages lose nothing.
+    as one site.  Pages with the same lines count as one.  Near copies count
+    each, unless ``counted`` names the pages to count in place of all.  Sites
+    under ``min_pages`` pages lose nothing.
 
     A site has at most (lines per page / ratio) such lines.  The lists go to
     every executor while they are few; beyond that they are joined by site."""
-    found = materialize(boilerplate_lines(pages, site, text, max_ratio, min_pages), "boilerplate")
+    found = materialize(boilerplate_lines(pages if counted is None else counted, site, text, max_ratio, min_pages), "boilerplate")
     lists = found.groupBy(F.col("site").alias("_site")).agg(F.collect_list("key").alias("_boilerplate"))
     if found.count() <= MOST_SENT:
         lists = F.broadcast(lists)

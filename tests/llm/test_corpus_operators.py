@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from filmstack.llm import (
     benchmark_leaks,
     byte_pairs,
@@ -24,7 +25,7 @@ from filmstack.llm import (
     token_files,
     token_totals,
 )
-from filmstack.session import work_area
+from filmstack.session import materialize, work_area
 
 SCHEMA = "doc_id long, text string, lang string, source string, tokens string, quality string"
 
@@ -184,6 +185,18 @@ def test_site_lines(spark, empty):
     assert tuple(page.select(site_lines.page_text(page.h), site_lines.host(page.u)).first()) == ("One & two\nthree", "site.org")
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_text_with_many_copies_survives(spark, edited):
+    """A third of a source are copies, or near copies, of one made-up text."""
+    body = [prose(700 + i, 40) for i in range(6)]
+    copies = [(i, "\n".join([*body, f"copy {i}"] if edited else body)) for i in range(30)]
+    rows = copies + [(i, f"{prose(800 + i, 50)}\n{prose(900 + i, 50)}") for i in range(30, 90)]
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    cut = materialize(corpus_pipeline.lines(spark, docs, ""), "test-lines")
+    kept = corpus_pipeline.near_duplicates(spark, cut, "").collect()
+    assert {r.doc_id: r.text for r in kept} == dict(rows[:1] + rows[30:]) and len(kept) == 61
+
+
 def test_token_totals(spark, docs, empty):
     model = token_files.tokenizer_file("word_bpe_49k.json")
     counted = token_totals.count_tokens(docs, model, "v1")
