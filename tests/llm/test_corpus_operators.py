@@ -284,3 +284,12 @@ def test_one_of_each_group_stays(docs, empty):
     keys = [r.doc_id for r in kept.collect()]
     assert keys.count(1) == 1 and not {2, 10} & set(keys) and {4, 5, 6, 7, 8} <= set(keys)
     assert near_copies.keep_one_of_each(empty).count() == 0
+
+
+def test_unrelated_texts_under_one_key_stay(spark):
+    """Made-up texts with null and repeated ids."""
+    a, b, c, d = (prose(60 + i, 100) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (7, d + " end"), (8, c), (7, ""), (7, ""), (None, None)]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((r.doc_id, (r.text or "").removesuffix(" end")) for r in kept)
+    assert found == Counter({(None, a): 1, (None, b): 1, (7, c): 1, (7, d): 1, (7, ""): 2, (None, ""): 1})
