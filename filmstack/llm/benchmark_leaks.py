@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmstack.llm.common import free_name, read_table
+from filmstack.llm.common import read_table
 from filmstack.session import materialize, ship_package
 
 #: Items per block, and dimensions of the latent space.
@@ -200,7 +200,7 @@ def common_words(item: list[bytes], words: list[bytes]) -> int:
 def _verify(batches: Iterator[pa.RecordBatch], items: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, found, shares = [], [], []
-        for i, (text, candidates) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
+        for i, (text, candidates) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
             words = [_plain(w) for w in (text.as_py() or "").encode().split()]
             best: dict[int, float] = {}
             for c in candidates.as_py():
@@ -213,9 +213,10 @@ def _verify(batches: Iterator[pa.RecordBatch], items: list[list[bytes]]) -> Iter
             owners += [i] * len(best)
             found += best
             shares += best.values()
+        take = pa.array(owners, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(found, pa.int32()), pa.array(shares, pa.float64())],
-            names=["doc", "item", "share"],
+            [batch.column(0).take(take), batch.column(1).take(take), pa.array(found, pa.int32()), pa.array(shares, pa.float64())],
+            names=["doc", "text_key", "item", "share"],
         )
 
 
@@ -228,6 +229,13 @@ def find_leaks(
     The benchmark is a small table and is read to the driver.  Items without
     words are left out.  Null and empty texts hold nothing.  Repeated documents
     and items are reported once for each key."""
+    found = _leaks(docs, benchmark, key, text, item_key)
+    return found.groupBy(F.col("doc").alias(key), item_key).agg(F.max("share").alias("share"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item_key: str) -> DataFrame:
+    """``find_leaks`` by ``doc`` and ``text_key`` (a hash of the text), since
+    keys may be null or repeated."""
     spark = docs.sparkSession
     ship_package(spark)
     rows = [(r[0], w) for r in benchmark.select(item_key, "text").collect() if (w := _words(r[1]))]
@@ -265,20 +273,21 @@ def find_leaks(
     if candidates.count() <= MOST_SENT:
         candidates = F.broadcast(candidates)
     same = body["doc"].eqNullSafe(F.col("_doc")) & (body["text_key"] == F.col("_text"))
-    near = body.join(candidates, same).select("doc", "text", "candidates")
-    found = near.mapInArrow(partial(_verify, items=items), schema("item int, share double"))
+    near = body.join(candidates, same).select("doc", "text_key", "text", "candidates")
+    found = near.mapInArrow(partial(_verify, items=items), schema("text_key long, item int, share double"))
     name = T.StructField(item_key, benchmark.schema[item_key].dataType)
     names = spark.createDataFrame(list(enumerate(keys)), T.StructType([T.StructField("item", T.IntegerType()), name]))
-    named = found.join(F.broadcast(names), "item")
-    return named.groupBy(F.col("doc").alias(key), item_key).agg(F.max("share").alias("share"))
+    return found.join(F.broadcast(names), "item")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item.  A null key
-    goes if any document without a key holds one."""
-    found = materialize(find_leaks(docs, benchmark, key, text).select(F.col(key).alias(free_name(docs, "leaked"))).distinct(), "leaks")
+    """``docs`` without the documents that hold a benchmark item.  Other
+    texts under the same key, or without a key, stay."""
+    found = _leaks(docs, benchmark, key, text, "item_id").select(F.col("doc").alias("_doc"), F.col("text_key").alias("_text"))
+    found = materialize(found.distinct(), "leaks")
     leaked = F.broadcast(found) if found.count() <= MOST_SENT else found
-    return docs.join(leaked, docs[key].eqNullSafe(leaked[found.columns[0]]), "left_anti")
+    same = docs[key].eqNullSafe(leaked["_doc"]) & (F.xxhash64(docs[text]) == leaked["_text"])
+    return docs.join(leaked, same, "left_anti")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -232,6 +232,15 @@ def test_benchmark_leaks(spark, docs, empty):
     assert benchmark_leaks.find_leaks(empty, benchmark).count() == 0
 
 
+def test_clean_texts_stay_beside_leaks(spark):
+    """Made-up documents that share a null or a repeated id with a leaking one."""
+    benchmark = spark.createDataFrame([(i, prose(500 + i, 30)) for i in range(20)], "item_id int, text string")
+    leak, clean = f"{prose(41, 90)} {prose(503, 30)}", [prose(42, 90), prose(43, 90), None]
+    rows = [(key, text) for key in (None, 7) for text in (leak, *clean)]
+    kept = benchmark_leaks.drop_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert Counter(map(tuple, kept)) == Counter((key, text) for key, text in rows if text != leak)
+
+
 def test_common_words():
     assert benchmark_leaks.common_words([b"a", b"b", b"c", b"b"], [b"b", b"a", b"c", b"x", b"b"]) == 3
 
