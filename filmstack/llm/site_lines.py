@@ -15,8 +15,8 @@ from filmstack.llm.common import free_name, read_table
 from filmstack.session import materialize
 
 MAX_RATIO = 0.05
-#: On a site with fewer pages, a share says little.
-MIN_PAGES = 20
+#: A line on fewer pages is not repeated enough, however small the site.
+MIN_PAGES = 3
 #: Up to this many boilerplate lines (8 bytes each) go to every executor.
 MOST_SENT = 500_000
 
@@ -52,8 +52,8 @@ def boilerplate_lines(
     pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """One row (site, key) for every line that more than ``max_ratio`` of a
-    site's pages hold.  Pages with the same lines count as one.  Lines of spaces
-    alone are never among them."""
+    site's pages, and at least ``min_pages``, hold.  Pages with the same lines
+    count as one.  Lines of spaces alone are never among them."""
     filled = F.filter(_lines(F.col(text)), lambda x: F.trim(x) != "")
     # A null key stands for the page itself, so one aggregation counts both.
     keys = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(F.transform(filled, _key)))
@@ -62,11 +62,10 @@ def boilerplate_lines(
         different.select("site", F.explode("keys").alias("key"))
         .groupBy("site", "key")
         .agg(F.count(F.lit(1)).alias("pages"))
-        .where(F.col("pages") > max_ratio * min_pages)
+        .where(F.col("key").isNull() | (F.col("pages") >= min_pages))
     )
     counted = materialize(counted, "site-lines")
-    totals = counted.where(F.col("key").isNull() & (F.col("pages") >= min_pages))
-    totals = totals.select(F.col("site").alias("of"), F.col("pages").alias("total"))
+    totals = counted.where(F.col("key").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
     found = counted.where(F.col("key").isNotNull()).join(totals, F.col("site").eqNullSafe(F.col("of")))
     return found.where(F.col("pages") > max_ratio * F.col("total")).select("site", "key")
 
@@ -85,8 +84,8 @@ def drop_site_lines(
     Every copy of such a line goes.  Other lines keep their order and spelling.
     A null text stays null and an empty one empty.  Rows without a site count
     as one site.  Pages with the same lines count as one.  Near copies count
-    each, unless ``counted`` names the pages to count in place of all.  Sites
-    under ``min_pages`` pages lose nothing.
+    each, unless ``counted`` names the pages to count in place of all.  Lines on
+    fewer than ``min_pages`` pages stay.
 
     A site has at most (lines per page / ratio) such lines.  The lists go to
     every executor while they are few; beyond that they are joined by site."""

@@ -173,11 +173,13 @@ def test_repeated_rows_and_empty_tables(docs, empty):
 
 def test_site_lines(spark, empty):
     rows = [(i, "a.org" if i < 30 else None if i < 60 else "b.org", f"Menu \nbody {i}\n\nend", "x") for i in range(70)]
+    rows += [(i, "c.org" if i < 72 else "d.org", f"Menu\nbody {i}", "x") for i in range(70, 75)]
     pages = spark.createDataFrame([*rows, (99, "a.org", None, "x"), (98, "a.org", "", "x")], "id int, site string, text string, lines_dropped string")
     found = {r.id: r for r in site_lines.drop_site_lines(pages, "site", max_ratio=0.5).collect()}
     assert found[3].text == "body 3\n" and found[3].lines_dropped_ == 2
     assert found[40].text == "body 40\n"
-    assert found[65].text == rows[65][2]  # too few pages
+    assert found[65].text == "body 65\n" and found[73].text == "body 73"  # small sites
+    assert found[70].text == rows[70][2]  # on two pages only
     assert found[99].text is None and found[98].text == ""
     assert site_lines.drop_site_lines(empty, "source").count() == 0
     html = "<head><title>t</title></head><p>One &amp; <b>two</b></p><script>x</script><div>three</div>"
