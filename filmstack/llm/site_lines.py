@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from filmstack.llm.common import free_name, read_table
 from filmstack.session import materialize
 
-MAX_RATIO = 0.05
+#: Menus and ads of large sites are mostly above this, sentences below it.
+MAX_RATIO = 0.01
 #: A line on fewer pages is not repeated enough, however small the site.
 MIN_PAGES = 3
 #: Up to this many boilerplate lines (8 bytes each) go to every executor.

@@ -182,6 +182,9 @@ def test_site_lines(spark, empty):
     assert found[70].text == rows[70][2]  # on two pages only
     assert found[99].text is None and found[98].text == ""
     assert site_lines.drop_site_lines(empty, "source").count() == 0
+    large = spark.createDataFrame([(i, "e.org", f"body {i}\n{'Ad' if i < 6 else 'Quote' if i < 8 else i}") for i in range(200)], "id int, site string, text string")
+    found = {r.id: r.text for r in site_lines.drop_site_lines(large, "site").collect()}
+    assert found[5] == "body 5" and found[7] == "body 7\nQuote"  # an ad on 3% of the pages
     html = "<head><title>t</title></head><p>One &amp; <b>two</b></p><script>x</script><div>three</div>"
     page = spark.createDataFrame([(html, "https://user@Site.org:80/a")], "h string, u string")
     assert tuple(page.select(site_lines.page_text(page.h), site_lines.host(page.u)).first()) == ("One & two\nthree", "site.org")
