@@ -8,7 +8,8 @@ the whole vocabulary.
 
 The words of all documents are counted by Spark.  Training runs beside the
 data: from a common start, which predicts classes by their frequency, every
-task trains a network on its documents, and the networks are averaged.
+task trains a network on every word of its documents, and the networks are
+averaged.
 """
 
 from __future__ import annotations
@@ -31,10 +32,9 @@ CLASSES = 64
 #: Tokens for frequent words; the rest are for endings.
 FREQUENT = CLASSES * CLASSES // 2
 WINDOW, WIDTH = 2, 32
-#: Every task trains on one place in so many, in all of its documents.
-SPARSE, RATE = 8, 0.5
-#: Least places per gradient step.
-STEP = 1024
+RATE = 0.5
+#: Least and most places per gradient step.
+STEP, MOST = 1024, 8192
 #: Networks that one task averages.
 AVERAGED = 32
 _SPACES = r"[ \t\n\x0B\f\r]+"
@@ -155,20 +155,21 @@ def _around(ids: np.ndarray) -> np.ndarray:
 
 def _train(batches: Iterator[pa.RecordBatch], top: tuple[str, ...], start: np.ndarray) -> Iterator[pa.RecordBatch]:
     table, net, part = tokens(top), Network(start.copy()), TaskContext.get().partitionId()
-    random, around, target, waiting, seen = np.random.default_rng(part), [], [], 0, 0
+    around, target, waiting, seen = [], [], 0, 0
 
     def learn() -> None:
         if waiting:
-            net.learn(np.concatenate(around), np.concatenate(target), RATE)
+            steps = -(-waiting // MOST)
+            for a, t in zip(*(np.array_split(np.concatenate(x), steps) for x in (around, target)), strict=True):
+                net.learn(a, t, RATE)
         around.clear()
         target.clear()
 
     for text in (t for batch in batches for t in batch.column(0)):
         ids = table.text(text.as_py())
-        places = np.flatnonzero(random.random(len(ids)) < 1 / SPARSE)
-        around.append(_around(ids)[places])
-        target.append(ids[places])
-        waiting += len(places)
+        around.append(_around(ids))
+        target.append(ids)
+        waiting += len(ids)
         if waiting >= STEP:
             learn()
             seen, waiting = seen + waiting, 0

@@ -6,6 +6,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -267,6 +268,13 @@ def test_masked_model_prefers_held_out_text(spark, docs, empty):
     assert masked_lm.score_documents(empty, *masked_lm.train(empty)).count() == 0
 
 
+def test_masked_model_learns_every_word(docs):
+    top, counts = masked_lm.frequent_words(docs)
+    learn = partial(masked_lm._train, top=tuple(top), start=masked_lm.Network.start(counts).flat)
+    seen = sum(r.seen for r in docs.select("text").mapInArrow(learn, "part long, seen double, net binary").collect())
+    assert seen == sum(len((r.text or "").encode().split()) for r in docs.collect())
+
+
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, near_copies.BLOCK), (5, 80, 6)])
 def test_near_copies(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
