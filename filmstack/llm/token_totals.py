@@ -11,12 +11,13 @@ and adds nothing, so a job that failed half way can simply run again.
 from __future__ import annotations
 
 import hashlib
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstack.llm.byte_pairs import byte_pairs
 from filmstack.llm.common import append_struct, free_name, read_table
 from filmstack.llm.token_files import tokenizer_file, word_ids
 from filmstack.session import materialize, work_area
@@ -26,6 +27,9 @@ SUMS = ["documents", "tokens"]
 
 
 def _count(texts: list[str | None], model_file: str) -> list[dict]:
+    if model_file.endswith(".tiktoken"):
+        coder = byte_pairs(model_file)
+        return [{"tokens": len(coder.encode(t or "")) // 4} for t in texts]
     words = word_ids(model_file)
     return [{"tokens": len(words.text(t)) // words.width} for t in texts]
 
@@ -104,13 +108,24 @@ def extra_copies(counted: DataFrame, key: str, digest: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals of all documents after two batches: the load of the whole
-    table, then the removal of texts that an earlier document holds already."""
+    """Token totals of all documents after each of three batches, which the
+    column ``after`` names: the load of the whole table, its revision by a
+    second tokenizer version, and the removal of texts that an earlier document
+    holds already."""
     docs = read_table(spark, root, "documents")
-    counted = count_tokens(docs, tokenizer_file("word_bpe_49k.json"), "word-bpe-49k")
-    counted = counted.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
-    counted = materialize(counted.select("doc_id", "digest", *GROUP, "tokens"), "token-counts")
-    totals = TokenTotals(spark, work_area(spark, "token-totals"))
-    totals.commit("load", inserts(counted))
-    totals.commit("drop copies", deletes(extra_copies(counted, "doc_id", "digest")))
-    return totals.totals()
+    docs = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+
+    def count(model: str, version: str) -> DataFrame:
+        counted = count_tokens(docs, tokenizer_file(model), version)
+        return materialize(counted.select("doc_id", "digest", *GROUP, "tokens"), "token-counts")
+
+    before, now = count("word_bpe_49k.json", "word-bpe-49k"), count("byte_bpe_multi_50k.tiktoken", "byte-bpe-multi-50k")
+    totals, states = TokenTotals(spark, work_area(spark, "token-totals")), []
+    for batch, changes in (
+        ("load", inserts(before)),
+        ("new tokenizer", revisions(before, now)),
+        ("drop copies", deletes(extra_copies(now, "doc_id", "digest"))),
+    ):
+        totals.commit(batch, changes)
+        states.append(materialize(totals.totals().select(F.lit(batch).alias("after"), "*"), "token-states"))
+    return reduce(DataFrame.unionByName, states)

@@ -220,6 +220,19 @@ def test_token_totals(spark, docs, empty):
     assert totals.totals().count() == 0
 
 
+def test_token_totals_of_all_states(spark, docs, scratch):
+    docs.select("doc_id", "text", "lang", "source").write.parquet(f"{scratch}/documents.parquet")
+    found = token_totals.corpus_token_totals(spark, scratch).groupBy("after", "tokenizer").agg({"documents": "sum", "tokens": "sum"})
+    found = {(r[0], r[1]): (r["sum(documents)"], r["sum(tokens)"]) for r in found.collect()}
+    texts = [r.text or "" for r in docs.collect()]
+    ranks = token_files.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    coder = byte_pairs.BytePairs(ranks)
+    words = token_files.WordIds(token_files.tokenizer_file("word_bpe_49k.json"))
+    assert found["load", "word-bpe-49k"] == (len(texts), sum(len(words.text(t)) // words.width for t in texts))
+    assert found["new tokenizer", "byte-bpe-multi-50k"] == (len(texts), sum(len(coder.encode(t)) // 4 for t in texts))
+    assert found["drop copies", "byte-bpe-multi-50k"][1] < found["new tokenizer", "byte-bpe-multi-50k"][1] and len(found) == 3
+
+
 def test_benchmark_leaks(spark, docs, empty):
     items = [(i, prose(500 + i, 30)) for i in range(20)] + [(20, None), (21, "")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
