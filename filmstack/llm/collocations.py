@@ -1,22 +1,24 @@
 """Mining phrases whose words occur together more often than by chance.
 
 A sample of the documents proposes the frequent phrases, level by level.  One
-pass over all documents then counts exactly what was proposed and its negative
-border: every phrase in the text whose first and last words, taken one off at
-either end, are proposed, but which is not proposed itself.  If a phrase of the
-border turns out frequent, the sample missed it, and a further pass counts the
-phrases that become possible with it, until no pass finds anything new.  So the
-sample decides how many passes are needed, not what is found.
-
-Proposed phrases travel to the tasks as a bitmap of hashes of fixed size.  Two
-phrases that share a bit cost needless counting and change no result.
+pass over all documents then counts what was proposed and its negative border:
+every phrase in the text whose first and last words, taken one off at either end,
+are proposed, but which is not proposed itself.  If a phrase of the border turns
+out frequent, the sample missed it, and a further pass counts the phrases that
+become possible with it, until no pass finds anything new.  So the sample decides
+how many passes are needed, not what is found.
+
+These passes count hashes.  Phrases that share one can only seem too frequent,
+never too rare, so a last pass over all documents counts what is left by its text.
+Sets of phrases travel to the tasks as bitmaps of fixed size; phrases that share a
+bit cost needless counting and change no result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -38,104 +40,94 @@ BITS = 1 << 26
 #: Bytes of text that a task counts at once.
 CHUNK = 4 << 20
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+#: Bits of a hash that are shuffled, and those that number its place in a bitmap.
+_KEY, _PLACE = 48, BITS.bit_length() - 1
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z in lower case, and one mark for all characters that end a piece.
 _PLAIN = bytes(ord(".") if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_COUNTS = "lang string, words int, phrase string, count long"
 
 
-def _places(hashes: np.ndarray, lang: str) -> np.ndarray:
-    """Bits of phrases from the hashes of their words."""
-    mixed = (hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) * _MIX
-    return ((mixed ^ (mixed >> np.uint64(31))) * _STEP) >> np.uint64(64 - BITS.bit_length() + 1)
-
-
-def _held(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = keys >> np.uint64(64 - _PLACE)
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _count_chunk(
-    words: list[bytes], lang: str, known: np.ndarray, before: np.ndarray | None, sizes: range
-) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    """Size, phrases and counts of the phrases in ``words`` with both ends in
-    ``known``, but not both in ``before``; "." ends a piece."""
-    table: dict[bytes, int] = defaultdict(count().__next__)
-    mark = table[b"."]
-    ids = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, table), np.uint64, len(table))[ids]
-    counted = ids != mark
-    if 1 in sizes:
-        sums = np.bincount(ids, minlength=len(table))
-        sums[mark] = 0
-        at = np.flatnonzero(sums)
-        spelled = list(table)
-        yield 1, [spelled[i] for i in at], sums[at]
-        yield 0, [b""], np.array([sums.sum()])
-    # Per level: the places where a phrase starts, its number and its hash.
-    at, names, keys = np.flatnonzero(counted), ids[counted], hashes[counted]
-    for size in range(2, sizes.stop):
-        places = _places(keys, lang)
-        held = _held(known, places)
-        old = None if before is None else _held(before, places)[held]
-        at, names, keys = at[held], names[held], keys[held]
-        pairs = np.flatnonzero(at[1:] == at[:-1] + 1)
-        if not len(pairs):
-            return
-        fresh = None if old is None else ~(old[pairs] & old[pairs + 1])
-        at, keys = at[pairs], keys[pairs] * _STEP + hashes[at[pairs] + size - 1]
-        _, first, names, sums = np.unique(
-            names[pairs] * len(table) + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True
-        )
-        if size in sizes:
-            if fresh is not None:
-                first, sums = first[fresh[first]], sums[fresh[first]]
-            yield size, [b" ".join(words[i : i + size]) for i in at[first].tolist()], sums
-
-
-def _count(
-    batches: Iterator[pa.RecordBatch], known: Broadcast, before: Broadcast | None, sizes: range
-) -> Iterator[pa.RecordBatch]:
+class _Words:
+    """The words of some texts of one language; "." ends a piece."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        self.lang, self.words = lang, b" . ".join(texts).split()
+        table: dict[bytes, int] = defaultdict(count().__next__)
+        mark = table[b"."]
+        self.ids = np.fromiter(map(table.__getitem__, self.words), np.int64, len(self.words))
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, table), np.uint64, len(table))[self.ids]
+        self.starts, self.different = np.flatnonzero(self.ids != mark), len(table)
+
+    def phrases(self, most: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, places and hashes of the phrases with both ends in ``known``,
+        but not both in ``before``."""
+        seed = np.uint64(xxhash.xxh3_64_intdigest(self.lang))
+        at, sums = self.starts, self.hashes[self.starts]
+        new = np.full(len(at), before is None)
+        for size in range(1, most + 1):
+            keys = (sums ^ seed) * _MIX
+            keys = (keys ^ (keys >> np.uint64(31))) * _STEP
+            yield size, at[new], keys[new]
+            held = _held(known, keys)
+            at, sums, keys = at[held], sums[held], keys[held]
+            pairs = np.flatnonzero(np.diff(at) == 1)
+            new = np.full(len(pairs), True)
+            if before is not None:
+                old = _held(before, keys)
+                new = ~(old[pairs] & old[pairs + 1])
+            at = at[pairs]
+            sums = sums[pairs] * _STEP + self.hashes[at + size]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     waiting: dict[str, list[bytes]] = {}
     size = 0
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, texts in waiting.items():
-            words = b" . ".join(texts).split()
-            for n, phrases, sums in _count_chunk(words, lang, known.value, before and before.value, sizes):
-                for i in range(0, len(phrases), 100_000):
-                    part = pa.array(phrases[i : i + 100_000], pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(part)), pa.array([n] * len(part), pa.int32()), part, pa.array(sums[i : i + 100_000])],
-                        names=["lang", "words", "phrase", "count"],
-                    )
-        waiting.clear()
-
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1), strict=True):
             plain = text.as_py().encode().translate(_PLAIN).replace(b".", b" . ")
             waiting.setdefault(lang.as_py(), []).append(plain)
             size += len(plain)
             if size >= CHUNK:
-                yield from flush()
-                size = 0
-    yield from flush()
+                yield from map(_Words, waiting, waiting.values())
+                waiting, size = {}, 0
+    yield from map(_Words, waiting, waiting.values())
 
 
-def _bit_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbers = np.empty(batch.num_rows, np.int64)
-        for i, (lang, phrase) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-            key = 0
-            for word in phrase.encode().split(b" "):
-                key = (key * int(_STEP) + xxhash.xxh3_64_intdigest(word)) & 0xFFFFFFFFFFFFFFFF
-            numbers[i] = _places(np.array([key], np.uint64), lang)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(numbers)], names=["bit"])
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bits of ``phrases``; Spark builds the map in parts of 4 KB."""
+def _count_hashes(
+    batches: Iterator[pa.RecordBatch], sizes: range, known: Broadcast, before: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
+        found = [keys for size, _, keys in part.phrases(sizes.stop - 1, known.value, before and before.value) if size in sizes]
+        keys, sums = np.unique(np.concatenate(found) >> np.uint64(64 - _KEY), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(sums.astype(np.int32))], names=["key", "n"])
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch], most: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    def rows(lang: str, size: int, phrases: list[bytes], sums: np.ndarray) -> pa.RecordBatch:
+        text = pa.array(phrases, pa.binary()).cast(pa.string())
+        columns = [pa.array([lang] * len(text), pa.string()), pa.array([size] * len(text), pa.int32()), text, pa.array(sums, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "count"])
+
+    for part in _parts(batches):
+        yield rows(part.lang, 0, [b""], np.array([len(part.starts)]))
+        # The number of the phrase that starts at each place, one word shorter.
+        shorter = np.zeros(len(part.ids), np.int64)
+        for size, at, keys in part.phrases(most, frequent.value, None):
+            at = at[_held(frequent.value, keys)]
+            pairs = shorter[at] * part.different + part.ids[at + size - 1]
+            _, first, shorter[at], sums = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
+            yield rows(part.lang, size, [b" ".join(part.words[i : i + size]) for i in at[first].tolist()], sums)
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """The bits of ``hashes``; Spark builds the map in parts of 4 KB."""
     # Spark's maps start at 1.
-    bit = phrases.select("lang", "phrase").mapInArrow(_bit_numbers, "bit long").select((F.col("bit") + 1).alias("bit"))
+    bit = hashes.select((F.shiftright("key", _KEY - _PLACE) + 1).alias("bit"))
     parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
@@ -151,30 +143,29 @@ def phrase_counts(
     """lang, words, phrase, count of every phrase of up to ``most_words`` words
     that occurs at least ``least`` times in its language, and one row with no
     words for the number of all words of each language."""
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
+    send = docs.sparkSession.sparkContext.broadcast
     filled = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).where(F.col("text").isNotNull())
 
-    def counted(rows: DataFrame, sizes: range, most: float, known: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
-        sent = [None if bits is None else spark.sparkContext.broadcast(bits) for bits in (known, before)]
-        parts = rows.mapInArrow(partial(_count, known=sent[0], before=sent[1], sizes=sizes), _COUNTS)
-        sums = parts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
-        return materialize(sums.where((F.col("count") >= most) | (F.col("words") == 0)), "phrase-counts")
+    def frequent(rows: DataFrame, sizes: range, fewest: float, known: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        work = partial(_count_hashes, sizes=sizes, known=send(known), before=None if before is None else send(before))
+        sums = rows.mapInArrow(work, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
+        return _bitmap(sums.where(F.col("n") >= fewest))
 
     sample = materialize(filled.sample(SAMPLE, seed), "phrase-sample")
     known = np.zeros(BITS // 8, np.uint8)
     for size in range(1, most_words):
-        proposed = counted(sample, range(size, size + 1), max(2, SLACK * SAMPLE * least), known).where("words > 0")
-        found = _bitmap(proposed)
-        if not found.any():
+        proposed = frequent(sample, range(size, size + 1), max(2, SLACK * SAMPLE * least), known)
+        if not proposed.any():
             break
-        known |= found
-    passes = [counted(filled, range(1, most_words + 1), least, known)]
-    grown = known | _bitmap(passes[0].where(F.col("words").between(1, most_words - 1)))
-    while (grown != known).any():
-        passes.append(counted(filled, range(2, most_words + 1), least, grown, known))
-        known, grown = grown, grown | _bitmap(passes[-1].where(F.col("words").between(1, most_words - 1)))
-    return reduce(DataFrame.unionByName, passes)
+        known |= proposed
+    found = frequent(filled, range(1, most_words + 1), least, known)
+    while (found & ~known).any():
+        known, before = known | found, known
+        found |= frequent(filled, range(2, most_words + 1), least, known, before)
+    counts = filled.mapInArrow(partial(_count_texts, most=most_words, frequent=send(found)), "lang string, words int, phrase string, count long")
+    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    return counts.where((F.col("count") >= least) | (F.col("words") == 0))
 
 
 def collocations(
