@@ -2,20 +2,22 @@
 
 Every word is predicted from the words on both of its sides, and the sum of the
 log-probabilities (the pseudo-log-likelihood) scores the text.  Frequent words
-are tokens of their own.  Others share tokens by their last letters.  A token
-is a pair of two small classes, predicted one after the other, so no step needs
-the whole vocabulary.
+are tokens of their own.  Others share tokens by their last letters; each then has the share of
+its token that its own count gives it, so junk with familiar endings scores low.  A
+token is a pair of two small classes, predicted one after the other, so no step
+needs the whole vocabulary.
 
 The words of all documents are counted by Spark.  Training runs beside the
 data: from a common start, which predicts classes by their frequency, every
 task trains a network on every word of its documents, and the networks are
-averaged.
+averaged.  Scores therefore differ slightly with the partitions of the input.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -31,7 +33,9 @@ from filmstack.session import materialize, ship_package
 CLASSES = 64
 #: Tokens for frequent words; the rest are for endings.
 FREQUENT = CLASSES * CLASSES // 2
+TOKENS = 2 * FREQUENT
 WINDOW, WIDTH = 2, 32
+OFFSETS = (*range(-WINDOW, 0), *range(1, WINDOW + 1))
 RATE = 0.5
 #: Least and most places per gradient step.
 STEP, MOST = 1024, 8192
@@ -40,22 +44,51 @@ AVERAGED = 32
 _SPACES = r"[ \t\n\x0B\f\r]+"
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> tuple[list[str], np.ndarray]:
-    """The most frequent words in lower case, and the counts of all tokens."""
+#: Counts of rare words are kept by a hash of the word, in steps of an eighth power
+#: of two (4 MB).
+RARE, FINE = 1 << 22, 8
+#: What a rare word counts besides its occurrences, so that new words have a share.
+RESERVE = 0.1
+
+
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
+    """The most frequent words in lower case, the counts of all tokens, and the
+    counts of rare words as steps."""
+
+    top: tuple[str, ...]
+    counts: np.ndarray
+    rare: np.ndarray
+
+    def share(self, codes: np.ndarray) -> np.ndarray:
+        """Log-probabilities of words, given their tokens."""
+        token, bucket = codes % TOKENS, codes // TOKENS - 1
+        held = np.exp2(self.rare[bucket] / FINE) - 1 + RESERVE
+        return np.where(bucket < 0, 0.0, np.log(np.minimum(1.0, held / (self.counts[token] + RESERVE))))
+
+
+def vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
+    """Counts of all words of the documents."""
     words = docs.select(F.explode(F.split(F.lower(F.col(text)), _SPACES)).alias("word")).where("word != ''")
     counts = materialize(words.groupBy("word").count(), "word-counts")
     top = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
     ending = F.crc32(F.right("word", F.lit(3)).cast("binary")) % FREQUENT + FREQUENT
     known = docs.sparkSession.createDataFrame([(w, i) for i, w in enumerate(top)], "word string, token long")
     counts, number = counts.join(F.broadcast(known), "word", "left"), F.coalesce("token", ending)
-    sums = np.ones(2 * FREQUENT)
+    sums = np.ones(TOKENS)
     for r in counts.groupBy(number.alias("token")).agg(F.sum("count").alias("n")).collect():
         sums[r["token"]] += r["n"]
-    return top, sums
+    bucket = (F.crc32(F.col("word").cast("binary")) % RARE).cast("int").alias("bucket")
+    steps = F.least(F.lit(255), F.round(FINE * F.log2(F.sum("count") + 1))).cast("short").alias("steps")
+    held = counts.where("token IS NULL").groupBy(bucket).agg(steps).toArrow()
+    rare = np.zeros(RARE, np.uint8)
+    rare[held.column("bucket").to_numpy()] = held.column("steps").to_numpy()
+    return Vocabulary(tuple(top), sums, rare)
 
 
 class Tokens(dict):
-    """Token numbers of words as spelled."""
+    """Codes of words as spelled: the token number and, for rare words, TOKENS
+    times the number of their count, from 1."""
 
     def __init__(self, top: tuple[str, ...], most: int = 300_000):
         self.top, self.most = {w: i for i, w in enumerate(top)}, most
@@ -65,6 +98,7 @@ class Tokens(dict):
         number = self.top.get(text)
         if number is None:
             number = zlib.crc32(text[-3:].encode()) % FREQUENT + FREQUENT
+            number += (zlib.crc32(text.encode()) % RARE + 1) * TOKENS
         if len(self) < self.most:
             self[word] = number
         return number
@@ -91,8 +125,8 @@ class Network:
 
     @staticmethod
     def shapes() -> list[tuple[int, ...]]:
-        vocabulary = 2 * FREQUENT + 1  # the last token stands outside the text
-        return [(2 * WINDOW, vocabulary, WIDTH), (WIDTH, CLASSES), (CLASSES,), (WIDTH, CLASSES), (CLASSES,), (CLASSES, CLASSES)]
+        # The last token stands outside the text.
+        return [(2 * WINDOW, TOKENS + 1, WIDTH), (WIDTH, CLASSES), (CLASSES,), (WIDTH, CLASSES), (CLASSES,), (CLASSES, CLASSES)]
 
     @classmethod
     def start(cls, counts: np.ndarray, seed: int = 11) -> Network:
@@ -105,76 +139,80 @@ class Network:
         net.given[:] = np.log(grid)
         return net
 
-    def forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        hidden = self.words[0][around[:, 0]]
-        for side in range(1, 2 * WINDOW):
-            hidden = hidden + self.words[side][around[:, side]]
+    def forward(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hidden layer at the places ``at`` of ``ids``, the two classes there,
+        and the powers whose shares are the probabilities of either class."""
+        hidden = np.zeros((len(at), WIDTH), np.float32)
+        for side, offset in enumerate(OFFSETS):
+            hidden += self.words[side][ids[at + offset]]
         np.tanh(hidden, out=hidden)
-        a, b = np.divmod(target, CLASSES)
-        one = _log_softmax(hidden @ self.first + self.first_bias)
-        two = _log_softmax(hidden @ self.second + self.second_bias + self.given[a])
+        a, b = np.divmod(ids[at], CLASSES)
+        one = _powers(hidden @ self.first + self.first_bias)
+        two = _powers(hidden @ self.second + self.second_bias + self.given[a])
         return hidden, a, b, one, two
 
-    def score(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        _, a, b, one, two = self.forward(around, target)
-        rows = np.arange(len(target))
-        return one[rows, a] + two[rows, b]
+    def score(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        _, a, b, one, two = self.forward(ids, at)
+        rows = np.arange(len(at))
+        return np.log(one[rows, a] / one.sum(axis=1)) + np.log(two[rows, b] / two.sum(axis=1))
 
-    def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
+    def learn(self, ids: np.ndarray, at: np.ndarray, rate: float) -> None:
         """One gradient step on a batch."""
-        hidden, a, b, one, two = self.forward(around, target)
-        rows, step = np.arange(len(target)), rate / len(target)
-        one, two = -np.exp(one), -np.exp(two)
+        hidden, a, b, one, two = self.forward(ids, at)
+        rows, step = np.arange(len(at)), rate / len(at)
+        one /= -one.sum(axis=1, keepdims=True)
+        two /= -two.sum(axis=1, keepdims=True)
         one[rows, a] += 1
         two[rows, b] += 1
-        back = (one @ self.first.T + two @ self.second.T) * (1 - hidden**2)
+        back = np.zeros((len(ids) + 2 * WINDOW, WIDTH), np.float32)
+        back[at + WINDOW] = (one @ self.first.T + two @ self.second.T) * (1 - hidden**2)
         self.first += step * hidden.T @ one
         self.second += step * hidden.T @ two
         self.first_bias += step * one.sum(axis=0)
         self.second_bias += step * two.sum(axis=0)
-        for side in range(2 * WINDOW):
-            order = np.argsort(around[:, side], kind="stable")
-            held, at = np.unique(around[order, side], return_index=True)
-            # A rare word's step counts its own places only.
-            sums = np.add.reduceat(back[order], at, axis=0)
-            self.words[side][held] += rate * 0.1 * sums / np.diff(np.r_[at, len(order)])[:, None]
+        # All sides see the same words, only further on, so one order serves all.
+        order = np.argsort(ids.astype(np.int16), kind="stable")
+        starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
+        held, order = ids[order[starts]], order + WINDOW
+        # A rare word's step counts its own places only.
+        pace = (rate * 0.1 / np.diff(np.r_[starts, len(order)]))[:, None].astype(np.float32)
+        for side, offset in enumerate(OFFSETS):
+            self.words[side][held] += pace * np.add.reduceat(back[order - offset], starts, axis=0)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _powers(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=1, keepdims=True)
+    # No class is so unlikely that its logarithm is lost.
+    np.maximum(x, -80, out=x)
+    return np.exp(x, out=x)
 
 
-def _around(ids: np.ndarray) -> np.ndarray:
-    """The neighbours of every place, nearest first on each side."""
-    edge = np.full(WINDOW, 2 * FREQUENT)
-    padded = np.r_[edge, ids, edge]
-    offsets = [*range(-WINDOW, 0), *range(1, WINDOW + 1)]
-    return np.stack([padded[WINDOW + o : WINDOW + o + len(ids)] for o in offsets], axis=1)
+def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Token numbers of all texts with edges around each, and the places of the
+    words."""
+    edge = np.full(WINDOW, TOKENS)
+    ids = np.concatenate([edge, *(part for text in texts for part in (text % TOKENS, edge))])
+    return ids, np.flatnonzero(ids != TOKENS)
 
 
 def _train(batches: Iterator[pa.RecordBatch], top: tuple[str, ...], start: np.ndarray) -> Iterator[pa.RecordBatch]:
     table, net, part = tokens(top), Network(start.copy()), TaskContext.get().partitionId()
-    around, target, waiting, seen = [], [], 0, 0
+    waiting, size, seen = [], 0, 0
 
-    def learn() -> None:
-        if waiting:
-            steps = -(-waiting // MOST)
-            for a, t in zip(*(np.array_split(np.concatenate(x), steps) for x in (around, target)), strict=True):
-                net.learn(a, t, RATE)
-        around.clear()
-        target.clear()
+    def learn() -> int:
+        ids, at = _joined(waiting)
+        for places in np.array_split(at, -(-len(at) // MOST)) if len(at) else []:
+            first, last = places[0] - WINDOW, places[-1] + WINDOW + 1
+            net.learn(ids[first:last], places - first, RATE)
+        waiting.clear()
+        return len(at)
 
     for text in (t for batch in batches for t in batch.column(0)):
-        ids = table.text(text.as_py())
-        around.append(_around(ids))
-        target.append(ids)
-        waiting += len(ids)
-        if waiting >= STEP:
-            learn()
-            seen, waiting = seen + waiting, 0
-    learn()
-    seen += waiting
+        waiting.append(table.text(text.as_py()))
+        size += len(waiting[-1])
+        if size >= STEP:
+            seen, size = seen + learn(), 0
+    seen += learn()
     if seen:
         yield pa.RecordBatch.from_pydict({"part": [part], "seen": [float(seen)], "net": pa.array([net.flat.tobytes()], pa.binary())})
 
@@ -189,12 +227,12 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.table({"part": [part], "seen": [seen], "net": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
 
 
-def train(docs: DataFrame, text: str = "text") -> tuple[tuple[str, ...], np.ndarray]:
-    """Frequent words and the parameters of the trained network."""
+def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and the parameters of the trained network."""
     ship_package(docs.sparkSession)
-    top, counts = frequent_words(docs, text)
-    start, schema = Network.start(counts).flat, "part long, seen double, net binary"
-    nets = materialize(docs.select(text).mapInArrow(partial(_train, top=tuple(top), start=start), schema), "networks")
+    words = vocabulary(docs, text)
+    start, schema = Network.start(words.counts).flat, "part long, seen double, net binary"
+    nets = materialize(docs.select(text).mapInArrow(partial(_train, top=words.top, start=start), schema), "networks")
 
     def average(table: pa.Table) -> pa.Table:
         return _average(table)
@@ -203,28 +241,28 @@ def train(docs: DataFrame, text: str = "text") -> tuple[tuple[str, ...], np.ndar
         group = F.floor(F.col("part") / AVERAGED).alias("group")
         nets = materialize(nets.groupBy(group).applyInArrow(average, schema), "networks")
     last = nets.first()
-    return tuple(top), np.frombuffer(last["net"], np.float32) if last else start
+    return words, np.frombuffer(last["net"], np.float32) if last else start
 
 
-def _score(texts: list[str | None], top: tuple[str, ...], flat: np.ndarray) -> list[dict]:
-    table, net, rows = tokens(top), Network(flat), []
+def _score(texts: list[str | None], words: Vocabulary, flat: np.ndarray) -> list[dict]:
+    table, net, rows = tokens(words.top), Network(flat), []
     for text in texts:
-        ids = table.text(text)
-        total = 0.0
-        for i in range(0, len(ids), 8192):
-            part = _around(ids[max(0, i - WINDOW) : i + 8192 + WINDOW])[min(i, WINDOW) :][: len(ids[i : i + 8192])]
-            total += float(net.score(part, ids[i : i + 8192]).sum(dtype=np.float64))
-        rows.append({"n_words": len(ids), "log_likelihood": total, "per_word": total / len(ids) if len(ids) else None})
+        codes = table.text(text)
+        ids, at = _joined([codes])
+        total = float(words.share(codes).sum())
+        for i in range(0, len(at), 8192):
+            total += float(net.score(ids, at[i : i + 8192]).sum(dtype=np.float64))
+        rows.append({"n_words": len(codes), "log_likelihood": total, "per_word": total / len(codes) if len(codes) else None})
     return rows
 
 
-def score_documents(docs: DataFrame, top: tuple[str, ...], flat: np.ndarray, text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, words: Vocabulary, flat: np.ndarray, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``score`` (or ``score_`` if that name is
     taken): the number of words, the sum of their log-probabilities, and the
     mean, which is null for texts without words (null, empty or blank).  Every
     row is scored on its own, in full."""
     schema = "n_words long, log_likelihood double, per_word double"
-    return append_struct(docs, free_name(docs, "score"), schema, text, partial(_score, top=top, flat=flat))
+    return append_struct(docs, free_name(docs, "score"), schema, text, partial(_score, words=words, flat=flat))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
