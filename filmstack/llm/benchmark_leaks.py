@@ -7,6 +7,10 @@ close to an item by cosine is a candidate.  A candidate counts as a leak if the
 longest common subsequence of words covers most of the item, or covers
 somewhat less and also the item's closing words, which hold the answer.
 
+Items of few different words give the latent space too little to go by.  They are
+leaks where a document holds all their words in a row, and so is any item found
+that way.  Items of one or two words are part of any text and are left out.
+
 Items go in blocks.  A block has fewer items than the space has dimensions, and
 its items take part in the decomposition, so no item is lost in the projection.
 """
@@ -17,13 +21,14 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmstack.llm.common import read_table
+from filmstack.llm.common import read_table, worker_table
 from filmstack.session import materialize, ship_package
 
 #: Items per block, and dimensions of the latent space.
@@ -41,6 +46,9 @@ PASSAGE_TERMS = 4
 COMMON = 0.02
 #: ... but every item keeps at least so many of its own.
 LEAST_TERMS = 8
+#: Words of the shortest item, and different words up to which items are also
+#: searched for exactly.
+SHORTEST, FEW_WORDS = 3, 12
 #: Partial sums of the decomposition that are added up on the driver.
 PARTS = 64
 #: Up to this many documents with candidates go to every executor.
@@ -197,6 +205,36 @@ def common_words(item: list[bytes], words: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
+def _automaton(items: tuple[tuple[int, bytes], ...]) -> ahocorasick.Automaton:
+    """Finds texts of plain words with a space on either side, byte for byte."""
+    search, same = ahocorasick.Automaton(), {}
+    for number, words in items:
+        same.setdefault(words.decode("latin-1"), []).append(number)
+    for words, numbers in same.items():
+        search.add_word(words, numbers)
+    search.make_automaton()
+    return search
+
+
+def _spaced(words: list[bytes]) -> bytes:
+    return b" %s " % b" ".join(words)
+
+
+def _search_exactly(batches: Iterator[pa.RecordBatch], items: tuple[tuple[int, bytes], ...]) -> Iterator[pa.RecordBatch]:
+    search = worker_table(_automaton, items)
+    for batch in batches:
+        owners, found = [], []
+        for i, text in enumerate(batch.column(2)):
+            held = {n for _, numbers in search.iter(_spaced(_words(text.as_py())).decode("latin-1")) for n in numbers}
+            owners += [i] * len(held)
+            found += sorted(held)
+        take = pa.array(owners, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(take), batch.column(1).take(take), pa.array(found, pa.int32()), pa.array([1.0] * len(found), pa.float64())],
+            names=["doc", "text_key", "item", "share"],
+        )
+
+
 def _verify(batches: Iterator[pa.RecordBatch], items: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, found, shares = [], [], []
@@ -226,8 +264,8 @@ def find_leaks(
     """One row (``key``, ``item_key``, ``share``) for every benchmark item that
     a document holds; ``share`` is the part of the item's words found in order.
 
-    The benchmark is a small table and is read to the driver.  Items without
-    words are left out.  Null and empty texts hold nothing.  Repeated documents
+    The benchmark is a small table and is read to the driver.  Items of fewer than
+    SHORTEST words are left out.  Null and empty texts hold nothing.  Repeated documents
     and items are reported once for each key."""
     found = _leaks(docs, benchmark, key, text, item_key)
     return found.groupBy(F.col("doc").alias(key), item_key).agg(F.max("share").alias("share"))
@@ -238,7 +276,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item_key:
     keys may be null or repeated."""
     spark = docs.sparkSession
     ship_package(spark)
-    rows = [(r[0], w) for r in benchmark.select(item_key, "text").collect() if (w := _words(r[1]))]
+    rows = [(r[0], w) for r in benchmark.select(item_key, "text").collect() if len(w := _words(r[1])) >= SHORTEST]
     keys, items = [r[0] for r in rows], [r[1] for r in rows]
     body = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
@@ -275,6 +313,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item_key:
     same = body["doc"].eqNullSafe(F.col("_doc")) & (body["text_key"] == F.col("_text"))
     near = body.join(candidates, same).select("doc", "text_key", "text", "candidates")
     found = near.mapInArrow(partial(_verify, items=items), schema("text_key long, item int, share double"))
+    if few := tuple((i, _spaced(words)) for i, words in enumerate(items) if len(set(words)) <= FEW_WORDS):
+        found = found.unionByName(body.mapInArrow(partial(_search_exactly, items=few), found.schema))
     name = T.StructField(item_key, benchmark.schema[item_key].dataType)
     names = spark.createDataFrame(list(enumerate(keys)), T.StructType([T.StructField("item", T.IntegerType()), name]))
     return found.join(F.broadcast(names), "item")

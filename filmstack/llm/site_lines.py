@@ -1,7 +1,8 @@
 """Removing lines that a site repeats on many of its pages.
 
 A line is boilerplate where the share of a site's pages that hold it exceeds a
-ratio.  Copies of a page count once, or a text with many copies would lose its
+ratio.  A few pages of a small site say little about that share, so its lower
+confidence bound is what counts.  Copies of a page count once, or a text with many copies would lose its
 own lines everywhere.  The share is relative to the site, so a menu of a small site counts as
 much as one of a large site, and a sentence that many sites quote once stays.
 """
@@ -16,8 +17,8 @@ from filmstack.session import materialize
 
 #: Menus and ads of large sites are mostly above this, sentences below it.
 MAX_RATIO = 0.01
-#: A line on fewer pages is not repeated enough, however small the site.
-MIN_PAGES = 3
+#: Standard deviations between a share and its lower bound (99.5% confidence).
+DEVIATIONS = 2.58
 #: Up to this many boilerplate lines (8 bytes each) go to every executor.
 MOST_SENT = 500_000
 
@@ -49,12 +50,17 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(
-    pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
-    """One row (site, key) for every line that more than ``max_ratio`` of a
-    site's pages, and at least ``min_pages``, hold.  Pages with the same lines
-    count as one.  Lines of spaces alone are never among them."""
+def least_share(held: Column, total: Column) -> Column:
+    """Lower bound of a share of which ``held`` of ``total`` is a sample
+    (Wilson's interval)."""
+    share, spread = held / total, DEVIATIONS**2 / total
+    return (share + spread / 2 - DEVIATIONS * F.sqrt(share * (1 - share) / total + spread / total / 4)) / (1 + spread)
+
+
+def boilerplate_lines(pages: DataFrame, site: str, text: str, max_ratio: float = MAX_RATIO) -> DataFrame:
+    """One row (site, key) for every line on two pages or more of a site whose
+    share of the pages is above ``max_ratio`` even at its lower bound.  Pages with
+    the same lines count as one.  Lines of spaces alone are never among them."""
     filled = F.filter(_lines(F.col(text)), lambda x: F.trim(x) != "")
     # A null key stands for the page itself, so one aggregation counts both.
     keys = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(F.transform(filled, _key)))
@@ -63,12 +69,12 @@ def boilerplate_lines(
         different.select("site", F.explode("keys").alias("key"))
         .groupBy("site", "key")
         .agg(F.count(F.lit(1)).alias("pages"))
-        .where(F.col("key").isNull() | (F.col("pages") >= min_pages))
+        .where(F.col("key").isNull() | (F.col("pages") > 1))
     )
     counted = materialize(counted, "site-lines")
     totals = counted.where(F.col("key").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
     found = counted.where(F.col("key").isNotNull()).join(totals, F.col("site").eqNullSafe(F.col("of")))
-    return found.where(F.col("pages") > max_ratio * F.col("total")).select("site", "key")
+    return found.where(least_share(F.col("pages"), F.col("total")) > max_ratio).select("site", "key")
 
 
 def drop_site_lines(
@@ -76,7 +82,6 @@ def drop_site_lines(
     site: str,
     text: str = "text",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """``pages`` without the boilerplate lines in ``text``, and a column
@@ -85,19 +90,18 @@ def drop_site_lines(
     Every copy of such a line goes.  Other lines keep their order and spelling.
     A null text stays null and an empty one empty.  Rows without a site count
     as one site.  Pages with the same lines count as one.  Near copies count
-    each, unless ``counted`` names the pages to count in place of all.  Lines on
-    fewer than ``min_pages`` pages stay.
+    each, unless ``counted`` names the pages to count in place of all.
 
     A site has at most (lines per page / ratio) such lines.  The lists go to
     every executor while they are few; beyond that they are joined by site."""
-    found = materialize(boilerplate_lines(pages if counted is None else counted, site, text, max_ratio, min_pages), "boilerplate")
+    found = materialize(boilerplate_lines(pages if counted is None else counted, site, text, max_ratio), "boilerplate")
     lists = found.groupBy(F.col("site").alias("_site")).agg(F.collect_list("key").alias("_boilerplate"))
     if found.count() <= MOST_SENT:
         lists = F.broadcast(lists)
     joined = pages.join(lists, pages[site].eqNullSafe(lists["_site"]), "left")
     lines = _lines(pages[text])
-    kept = F.filter(lines, lambda x: ~F.array_contains("_boilerplate", _key(x)))
-    kept = F.when(F.col("_boilerplate").isNull(), lines).otherwise(kept)
+    kept = F.filter(lines, lambda x: ~F.array_contains(lists["_boilerplate"], _key(x)))
+    kept = F.when(lists["_boilerplate"].isNull(), lines).otherwise(kept)
     cut = F.when(pages[text].isNotNull(), F.array_join(kept, "\n"))
     return joined.select(
         *[cut.alias(c) if c == text else pages[c] for c in pages.columns],

@@ -65,18 +65,20 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _batch(self, batch_id: str) -> str:
-        return f"{self.folder}/batch={hashlib.sha256(batch_id.encode()).hexdigest()[:32]}"
-
-    def committed(self, batch_id: str) -> bool:
-        """A batch counts once its write has ended, which leaves ``_SUCCESS``."""
+    def _read(self, name: str, schema: str) -> DataFrame:
         try:
-            self.spark.read.format("binaryFile").load(f"{self._batch(batch_id)}/_SUCCESS")
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return False
+                return self.spark.createDataFrame([], schema)
             raise
-        return True
+
+    def _ended(self) -> DataFrame:
+        """A batch counts once its name stands here, after its sums."""
+        return self._read("ended", "batch string").distinct()
+
+    def committed(self, batch_id: str) -> bool:
+        return not self._ended().where(F.col("batch") == _name(batch_id)).isEmpty()
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Stores the sums of ``changes``; False if the batch was there
@@ -84,19 +86,25 @@ class TokenTotals:
         earlier attempt left unfinished is overwritten."""
         if self.committed(batch_id):
             return False
-        sums = changes.groupBy(*GROUP).agg(*[F.sum(c).cast("long").alias(c) for c in SUMS])
-        sums.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._batch(batch_id))
+        sums, name = changes.groupBy(*GROUP).agg(*[F.sum(c).cast("long").alias(c) for c in SUMS]), _name(batch_id)
+        sums.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/sums/batch={name}")
+        self.spark.createDataFrame([(name,)], "batch string").coalesce(1).write.mode("append").parquet(f"{self.folder}/ended")
         return True
 
     def totals(self) -> DataFrame:
         """Current totals, without groups that have no documents left.  Before
-        the first commit there are none."""
-        schema = "source string, lang string, tokenizer string, documents long, tokens long"
-        batches = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.folder)
+        the first commit there are none.  Unfinished batches don't count."""
+        schema = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
+        batches = self._read("sums", schema).join(F.broadcast(self._ended()), "batch", "left_semi")
         sums = batches.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in SUMS])
         return sums.where((F.col("documents") != 0) | (F.col("tokens") != 0))
 
 
+def _name(batch_id: str) -> str:
+    """A partition name for any id; the letter keeps it a text."""
+    return "b" + hashlib.sha256(batch_id.encode()).hexdigest()[:32]
+
+
 def extra_copies(counted: DataFrame, key: str, digest: str) -> DataFrame:
     """The rows whose text an earlier row (by ``key``) holds already.  The first
     key of each text comes from an aggregation, so a text with very many copies

@@ -179,8 +179,8 @@ def test_site_lines(spark, empty):
     found = {r.id: r for r in site_lines.drop_site_lines(pages, "site", max_ratio=0.5).collect()}
     assert found[3].text == "body 3\n" and found[3].lines_dropped_ == 2
     assert found[40].text == "body 40\n"
-    assert found[65].text == "body 65\n" and found[73].text == "body 73"  # small sites
-    assert found[70].text == rows[70][2]  # on two pages only
+    assert found[65].text == "body 65\n"
+    assert found[70].text == rows[70][2]  # all two or three pages of a site don't prove half
     assert found[99].text is None and found[98].text == ""
     assert site_lines.drop_site_lines(empty, "source").count() == 0
     large = spark.createDataFrame([(i, "e.org", f"body {i}\n{'Ad' if i < 6 else 'Quote' if i < 8 else i}") for i in range(200)], "id int, site string, text string")
@@ -191,6 +191,26 @@ def test_site_lines(spark, empty):
     assert tuple(page.select(site_lines.page_text(page.h), site_lines.host(page.u)).first()) == ("One & two\nthree", "site.org")
 
 
+@pytest.mark.parametrize("size", [20, 200, 2000])
+def test_share_of_the_site_decides(spark, size):
+    """Made-up sites where line n stands on every n-th page."""
+    steps = (1, 2, 5, 10, 20, 50, 90, 110, 500)
+    pages = [(i, "site", "\n".join([f"every {n}" for n in steps if i % n == 0] + [f"own {i}"]), "taken") for i in range(size)]
+    held = Counter(line for _, _, text, _ in pages for line in text.split("\n"))
+
+    def repeated(line: str) -> bool:
+        """Solves for the share whose upper range just reaches what was seen."""
+        seen, low, high = held[line] / size, 0.0, held[line] / size
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if middle + 2.58 * (middle * (1 - middle) / size) ** 0.5 < seen else (low, middle)
+        return held[line] > 1 and low > 0.01
+
+    df = spark.createDataFrame(pages, "id int, site string, text string, _boilerplate string")
+    found = {r.id: r.text for r in site_lines.drop_site_lines(df, "site").collect()}
+    assert found == {i: "\n".join(x for x in text.split("\n") if not repeated(x)) for i, _, text, _ in pages}
+
+
 @pytest.mark.parametrize("edited", [False, True])
 def test_text_with_many_copies_survives(spark, edited):
     """A third of a source are copies, or near copies, of one made-up text."""
@@ -211,6 +231,9 @@ def test_token_totals(spark, docs, empty):
     first = sorted(map(str, totals.totals().collect()))
     assert not totals.commit("load", token_totals.inserts(counted))
     assert sorted(map(str, totals.totals().collect())) == first
+    # What a broken commit leaves behind: rows, but no entry in the log.
+    spark.createDataFrame([("s", "en", "v1", 5, 5)], "source string, lang string, tokenizer string, documents long, tokens long").write.parquet(f"{totals.folder}/sums/batch=broken")
+    assert sorted(map(str, totals.totals().collect())) == first
     again = token_totals.count_tokens(docs, model, "v2")
     totals.commit("retokenize", token_totals.revisions(counted, again))
     now = totals.totals().collect()
@@ -260,6 +283,14 @@ def test_clean_texts_stay_beside_leaks(spark):
     assert Counter(map(tuple, kept)) == Counter((key, text) for key, text in rows if text != leak)
 
 
+def test_short_benchmark_items(spark):
+    """Items of three words and more are found word for word; made up for the test."""
+    items = [(1, "Zebra crossing ahead"), (2, "yes"), (3, "red red red, red"), (4, "zebra crossing ahead"), (5, "crossing ahead of time")]
+    rows = [(1, f"{prose(61, 80)} zebra (crossing) AHEAD. {prose(62, 9)}"), (2, "yes red red red"), (3, "zebra crossing\nahead of time"), (4, "zebras crossing ahead red red red red red")]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 4), (3, 1), (3, 4), (3, 5), (4, 3)]
+
+
 def test_common_words():
     assert benchmark_leaks.common_words([b"a", b"b", b"c", b"b"], [b"b", b"a", b"c", b"x", b"b"]) == 3
 
@@ -281,9 +312,35 @@ def test_masked_model_prefers_held_out_text(spark, docs, empty):
     assert masked_lm.score_documents(empty, *masked_lm.train(empty)).count() == 0
 
 
+def test_masked_model_scores_rare_words_apart(spark):
+    """Junk with the endings of real words, made up for the test, scores lower than
+    the real words, though both are too rare for tokens of their own."""
+    pick = random.Random(2)
+    frequent = [f"{a}{b}{c}" for a in "bcdfghklmn" for b in "aeiou" for c in "bcdfghklmnprstvwxyz" for _ in range(2)][:1900]
+    rare = [f"{a}{b}ation" for a in ("not", "rel", "stag", "form", "vac", "loc") for b in "bcdfghjklmnpqrstvwxz"]
+    texts = [" ".join([*pick.choices(frequent, k=200), *pick.choices(frequent[:400] * 5 + rare, k=30), f"once{i}more"]) for i in range(400)]
+    texts += [f"{w} {pick.choice(frequent)}" for w in rare] + [" ".join(f"filler{i}{j}" for j in range(3) for _ in range(60)) for i in range(700)]
+    words, net = masked_lm.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
+    assert not set(rare) & set(words.top)
+    real, junk = masked_lm._score([" ".join(rare[:40]), " ".join(f"zqx{i}vvvation" for i in range(40))], words, net)
+    assert real["per_word"] > junk["per_word"] + 1
+
+
+def test_masked_model_gradient():
+    """A small step raises the likelihood as much as the gradient says."""
+    pick = np.random.default_rng(1)
+    ids, at = masked_lm._joined([pick.integers(0, 50, 40), pick.integers(0, 50, 3), pick.integers(0, 50, 0)])
+    assert len(at) == 43 and ids[at[0] - 1] == ids[at[-1] + 1] == masked_lm.TOKENS
+    net = masked_lm.Network.start(np.ones(masked_lm.TOKENS))
+    before = net.score(ids, at).sum()
+    for _ in range(20):
+        net.learn(ids, at, 0.05)
+    assert net.score(ids, at).sum() > before + 1
+
+
 def test_masked_model_learns_every_word(docs):
-    top, counts = masked_lm.frequent_words(docs)
-    learn = partial(masked_lm._train, top=tuple(top), start=masked_lm.Network.start(counts).flat)
+    words = masked_lm.vocabulary(docs)
+    learn = partial(masked_lm._train, top=words.top, start=masked_lm.Network.start(words.counts).flat)
     seen = sum(r.seen for r in docs.select("text").mapInArrow(learn, "part long, seen double, net binary").collect())
     assert seen == sum(len((r.text or "").encode().split()) for r in docs.collect())
 
