@@ -20,6 +20,7 @@ from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import Catalogue, open_catalogue
 from filmstack.operators.validation import conformed_valid, quality_report, validate_rows as _validate
 from filmstack.plans import sync
+from filmstack.plans.merge import merge_duplicate_persons as _merge_persons
 from filmstack.plans.migrate import migrate_snapshot as _migrate
 from filmstack.session import configure, materialize, work_area
 from filmstack.sources.export import bulk_index_lines, write_lines
@@ -79,6 +80,11 @@ def movie_projection(spark: SparkSession, root: str) -> DataFrame:
     return docs.movie_projection(_cat(spark, root).films)
 
 
+def person_filmographies(spark: SparkSession, root: str) -> DataFrame:
+    """Every person's films in pages, as a person's page shows them."""
+    return docs.person_filmographies(_cat(spark, root))
+
+
 def person_object(spark: SparkSession, root: str) -> DataFrame:
     return docs.person_objects(_cat(spark, root))
 
@@ -190,6 +196,11 @@ def conformed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return conformed_valid(SnapshotScan(spark, root).raw(table), table)
 
 
+def merge_duplicate_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Credits after persons with one full name were merged into the first."""
+    return _merge_persons(_cat(spark, root), work_area(spark, "merged"))
+
+
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     return constraints.unique_violations(_cat(spark, root))
 

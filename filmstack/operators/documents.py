@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstack.functions.ranking import global_rank
 from filmstack.operators.catalogue import Catalogue
-from filmstack.specs import MOVIES, PERSON_OBJECT
+from filmstack.operators.changes import PAGE_SIZE
+from filmstack.specs import PERSON_OBJECT
 
 
 def empty_names() -> Column:
@@ -201,8 +203,25 @@ def list_field_states(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.inline(pairs))
 
 
-def movie_columns() -> list[str]:
-    return MOVIES.names
+def person_filmographies(cat: Catalogue, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The films of every person in pages by exact title, ties by film id: id, page
+    (from 0), full_name, films.  A person without credits has one empty page.
+
+    All credits are ranked together and pages cut by rank, so a person with a tenth
+    of all credits is spread over many tasks."""
+    titles = cat.films.select(F.col("id").alias("film_work_id"), "title", "rating")
+    roles = cat.person_links().groupBy("person_id", "film_work_id").agg(F.sort_array(F.collect_set("role")).alias("roles"))
+    credits = roles.join(titles, "film_work_id").join(cat.persons.select(F.col("id").alias("person_id")), "person_id", "left_semi")
+    ranked = global_rank(credits, [F.col("person_id"), F.col("title"), F.col("film_work_id")])
+    firsts = ranked.groupBy("person_id").agg(F.min("rank").alias("first"))
+    film = F.struct(F.col("film_work_id").alias("id"), "title", F.col("rating").alias("imdb_rating"), "roles")
+    page = F.floor((F.col("rank") - F.col("first")) / page_size).cast("int").alias("page")
+    pages = ranked.join(firsts, "person_id").groupBy("person_id", page).agg(F.array_sort(F.collect_list(F.struct("rank", film.alias("film")))).alias("films"))
+    persons = cat.persons.select("id", "full_name")
+    none = F.array().cast("array<struct<id:string,title:string,imdb_rating:double,roles:array<string>>>")
+    return persons.join(pages, persons["id"] == pages["person_id"], "left").select(
+        "id", F.coalesce("page", F.lit(0)).alias("page"), "full_name", F.coalesce("films.film", none).alias("films")
+    )
 
 
 def credit_concentration(cat: Catalogue, k: int = 100) -> DataFrame:

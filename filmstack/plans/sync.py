@@ -25,7 +25,9 @@ from filmstack.operators.changes import changed_entities, cursor_bound, cursor_v
 from filmstack.operators.document_checks import split_documents
 from filmstack.sources.collections import Collection
 from filmstack.sources.cursors import CursorLog
+from filmstack.sources.postings import Postings
 from filmstack.specs import (
+    CURSOR_TABLES,
     DELETION_CURSOR,
     DOCUMENTS,
     ENTITY_TABLES,
@@ -55,6 +57,21 @@ class Workspace:
     def round_dir(self, round_id: int) -> str:
         return f"{self.root}/rounds/{round_id}"
 
+    def deletions(self) -> DataFrame:
+        """Deletions that rounds have applied: tbl, id, deleted_at."""
+        schema = "tbl string, id string, deleted_at timestamp, round bigint"
+        self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("round").parquet(f"{self.root}/deletions")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/deletions").drop("round")
+
+    def remaining(self, cat: Catalogue) -> Catalogue:
+        """``cat`` without the entities that applied deletions delete.  The tables
+        still hold them, so every round and rebuild builds documents from this."""
+        log = self.deletions()
+        if log.isEmpty():
+            return cat
+        gone = deleted_entities(cat, log)
+        return cat.without({t: gone.where(F.col("tbl") == t) for t in ENTITY_TABLES})
+
 
 @dataclass
 class RoundResult:
@@ -116,6 +133,13 @@ def _finish(ws: Workspace, coll: Collection, round_id: int, rebuilt: DataFrame,
     return RoundResult(coll.current(), written, new_cursors, _processed(changes))
 
 
+def _films_naming(cat: Catalogue, genres: DataFrame, persons: DataFrame) -> DataFrame:
+    """Ids of the films linked to any of the genres or persons."""
+    tagged = films_linked_to(cat, "genre_film_work", "genre_id", genres)
+    credited = films_linked_to(cat, "person_film_work", "person_id", persons)
+    return tagged.select("film_id").unionByName(credited.select("film_id")).withColumnRenamed("film_id", "id")
+
+
 def sync_movies(ws: Workspace, cat: Catalogue, round_id: int | None = None,
                 saved_at: Column | None = None, lookback: timedelta | None = None) -> RoundResult:
     """Rebuild every film affected since the three movie cursors, or since
@@ -128,17 +152,12 @@ def sync_movies(ws: Workspace, cat: Catalogue, round_id: int | None = None,
         key: _materialize(spark, changed_entities(cat, table, cursors[key], lookback), f"{rdir}/changes/{key}")
         for key, table in MOVIE_CURSORS.items()
     }
-    affected = reduce(
-        DataFrame.unionByName,
-        [
-            changes["film_work_modified"].select("id"),
-            films_linked_to(cat, "genre_film_work", "genre_id", changes["genre_modified"]).select(F.col("film_id").alias("id")),
-            films_linked_to(cat, "person_film_work", "person_id", changes["person_modified"]).select(F.col("film_id").alias("id")),
-        ],
+    affected = changes["film_work_modified"].select("id").unionByName(
+        _films_naming(cat, changes["genre_modified"], changes["person_modified"])
     )
     # Written once: the films and both link tables are restricted to it.
     affected = _materialize(spark, affected.distinct(), f"{rdir}/affected")
-    rebuilt = docs.movie_documents_for(cat, affected)
+    rebuilt = docs.movie_documents_for(ws.remaining(cat), affected)
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, changes, cursors, saved_at)
 
 
@@ -149,7 +168,7 @@ def _sync_flat(ws: Workspace, cat: Catalogue, key: str, spec, build, round_id, s
     cursors = cursor_values(ws.cursor_log().read(), (key,))
     table = FLAT_CURSORS[key]
     changed = _materialize(spark, changed_entities(cat, table, cursors[key], lookback), f"{rdir}/changes/{key}")
-    entity = cat.entity(table).join(changed.select("id"), "id", "left_semi")
+    entity = ws.remaining(cat).entity(table).join(changed.select("id"), "id", "left_semi")
     rebuilt = build(entity)
     return _finish(ws, ws.collection(spec.collection), round_id, rebuilt, spec, {key: changed}, cursors, saved_at)
 
@@ -166,6 +185,20 @@ def sync_persons(ws: Workspace, cat: Catalogue, round_id: int | None = None,
                       lambda p: p.select("id", "full_name"), round_id, saved_at, lookback)
 
 
+def _relinked_films(log: DataFrame, cursor: str | None) -> DataFrame:
+    """id, modified (the latest change) of the films that link changes after the
+    cursor name, before or after the change."""
+    taken = _after(log, "changed_at", cursor)
+    films = F.array(canonical_uuid(F.col("old_film_work_id")), canonical_uuid(F.col("film_work_id")))
+    named = taken.select(F.explode(films).alias("id"), F.col("changed_at").alias("modified"))
+    return named.groupBy("id").agg(F.max("modified").alias("modified"))
+
+
+def _after(log: DataFrame, column: str, cursor: str | None) -> DataFrame:
+    bound = cursor_bound(cursor)
+    return log if bound is None else log.where(F.col(column) > bound)
+
+
 def sync_link_changes(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: int | None = None,
                       saved_at: Column | None = None) -> RoundResult:
     """Rebuild the films that a link change after the cursor ``link_changes``
@@ -173,13 +206,8 @@ def sync_link_changes(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: i
     so the other rounds don't see them."""
     round_id = round_id or new_round_id()
     cursors = cursor_values(ws.cursor_log().read(), (LINK_CURSOR,))
-    bound = cursor_bound(cursors[LINK_CURSOR])
-    taken = log if bound is None else log.where(F.col("changed_at") > bound)
-    films = F.array(canonical_uuid(F.col("old_film_work_id")), canonical_uuid(F.col("film_work_id")))
-    named = taken.select(F.explode(films).alias("id"), F.col("changed_at").alias("modified"))
-    named = named.groupBy("id").agg(F.max("modified").alias("modified"))
-    named = _materialize(ws.spark, named, f"{ws.round_dir(round_id)}/changes/{LINK_CURSOR}")
-    rebuilt = docs.movie_documents_for(cat, named)
+    named = _materialize(ws.spark, _relinked_films(log, cursors[LINK_CURSOR]), f"{ws.round_dir(round_id)}/changes/{LINK_CURSOR}")
+    rebuilt = docs.movie_documents_for(ws.remaining(cat), named)
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, {LINK_CURSOR: named}, cursors, saved_at)
 
 
@@ -196,35 +224,83 @@ def deleted_entities(cat: Catalogue, log: DataFrame) -> DataFrame:
     return entities.join(latest, ["tbl", "id"]).where(F.col("deleted_at") >= F.col("created")).drop("created")
 
 
+def _apply_deletions(ws: Workspace, cat: Catalogue, log: DataFrame, cursor: str | None,
+                     round_id: int) -> tuple[Catalogue, dict[str, DataFrame]]:
+    """Save what the log deletes, for this round and all later ones.  Returns the
+    remaining catalogue and, by table, the entities deleted after the cursor."""
+    # A first round may find a cursor but no saved deletions; it takes the whole log.
+    taken = log if ws.deletions().isEmpty() else _after(log, "deleted_at", cursor)
+    latest = taken.groupBy("tbl", canonical_uuid(F.col("id")).alias("id")).agg(F.max("deleted_at").alias("deleted_at"))
+    latest.write.mode("overwrite").parquet(f"{ws.root}/deletions/round={round_id}")
+    deleted = materialize_at(deleted_entities(cat, ws.deletions()), f"{ws.round_dir(round_id)}/deleted")
+    gone = {t: deleted.where(F.col("tbl") == t) for t in ENTITY_TABLES}
+    return cat.without(gone), {t: _after(ids, "deleted_at", cursor) for t, ids in gone.items()}
+
+
+def _write_documents(ws: Workspace, built: dict[str, DataFrame], removed: dict[str, DataFrame], round_id: int) -> None:
+    """Upsert valid documents into their collections and drop removed entities."""
+    rdir = ws.round_dir(round_id)
+    for (name, rows), table in zip(built.items(), ENTITY_TABLES, strict=True):
+        valid, rejected = split_documents(materialize_at(rows, f"{rdir}/{name}-built"), DOCUMENTS[name])
+        rejected.write.mode("overwrite").parquet(f"{rdir}/{name}-rejected")
+        ws.collection(name).upsert(valid, round_id, removed[table])
+
+
 def sync_deletions(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: int | None = None,
                    saved_at: Column | None = None) -> None:
     """Remove the documents of entities deleted after the cursor ``deletions``,
-    and rebuild the remaining movies that named a deleted genre or person.
-
-    The tables still hold deleted rows, so the rebuilt movies leave out what the
-    whole log deletes, not only what is new."""
+    and rebuild the remaining movies that named a deleted genre or person."""
     spark, round_id = ws.spark, round_id or new_round_id()
     rdir = ws.round_dir(round_id)
-    bound = cursor_bound(cursor_values(ws.cursor_log().read(), (DELETION_CURSOR,))[DELETION_CURSOR])
-    taken = log if bound is None else log.where(F.col("deleted_at") > bound)
-    cursor = taken.agg(F.max("deleted_at").alias("modified")).where(F.col("modified").isNotNull())
-    cursor = _materialize(spark, cursor.select(F.lit(DELETION_CURSOR).alias("key"), "modified"), f"{rdir}/deletions-cursor")
-    if cursor.isEmpty():
+    cursor = cursor_values(ws.cursor_log().read(), (DELETION_CURSOR,))[DELETION_CURSOR]
+    latest = _after(log, "deleted_at", cursor).agg(F.max("deleted_at").alias("modified")).where(F.col("modified").isNotNull())
+    latest = _materialize(spark, latest.select(F.lit(DELETION_CURSOR).alias("key"), "modified"), f"{rdir}/deletions-cursor")
+    if latest.isEmpty():
         return
-    deleted = _materialize(spark, deleted_entities(cat, log), f"{rdir}/deleted")
-    gone = {t: deleted.where(F.col("tbl") == t) for t in ENTITY_TABLES}
-    new = gone if bound is None else {t: ids.where(F.col("deleted_at") > bound) for t, ids in gone.items()}
+    remaining, new = _apply_deletions(ws, cat, log, cursor, round_id)
+    touched = _materialize(spark, _films_naming(cat, new["genre"], new["person"]).distinct(), f"{rdir}/touched")
+    built = {name: spark.createDataFrame([], spec.ddl) for name, spec in DOCUMENTS.items()}
+    _write_documents(ws, built | {"movies": docs.movie_documents_for(remaining, touched)}, new, round_id)
+    ws.cursor_log().append(latest, saved_at)
+
+
+def sync_all_changes(ws: Workspace, cat: Catalogue, link_log: DataFrame, deletion_log: DataFrame,
+                     round_id: int | None = None, saved_at: Column | None = None) -> int:
+    """One round of all collections with every kind of change: edited entities,
+    changed links and deletions.  A movie that several of them reach is built
+    once.  Returns the id of the round."""
+    spark, round_id = ws.spark, round_id or new_round_id()
+    rdir = ws.round_dir(round_id)
+    cursors = cursor_values(ws.cursor_log().read(), (*CURSOR_TABLES, LINK_CURSOR, DELETION_CURSOR))
+    found = {key: changed_entities(cat, table, cursors[key]) for key, table in CURSOR_TABLES.items()}
+    found[LINK_CURSOR] = _relinked_films(link_log, cursors[LINK_CURSOR])
+    found[DELETION_CURSOR] = _after(deletion_log, "deleted_at", cursors[DELETION_CURSOR]).select("id", F.col("deleted_at").alias("modified"))
+    changes = {key: _materialize(spark, rows, f"{rdir}/changes/{key}") for key, rows in found.items()}
+    new_cursors = _materialize(spark, _cursor_rows(spark, changes, cursors), f"{rdir}/cursors")
+
+    remaining, new = _apply_deletions(ws, cat, deletion_log, cursors[DELETION_CURSOR], round_id)
+    named = _films_naming(
+        cat,
+        changes["genre_modified"].select("id").unionByName(new["genre"].select("id")),
+        changes["person_modified"].select("id").unionByName(new["person"].select("id")),
+    )
+    affected = named.unionByName(changes["film_work_modified"].select("id")).unionByName(changes[LINK_CURSOR].select("id"))
+    affected = _materialize(spark, affected.distinct(), f"{rdir}/affected")
+    built = {
+        "movies": docs.movie_documents_for(remaining, affected),
+        "genres": remaining.genres.join(changes["genres_table"].select("id"), "id", "left_semi").select(*GENRES.names),
+        "persons": remaining.persons.join(changes["persons_table"].select("id"), "id", "left_semi").select(*PERSONS.names),
+    }
+    _write_documents(ws, built, new, round_id)
+    ws.cursor_log().append(new_cursors, saved_at)
+    return round_id
+
 
-    named = films_linked_to(cat, "genre_film_work", "genre_id", new["genre"]).select(F.col("film_id").alias("id"))
-    credited = films_linked_to(cat, "person_film_work", "person_id", new["person"]).select(F.col("film_id").alias("id"))
-    touched = _materialize(spark, named.unionByName(credited).distinct(), f"{rdir}/touched")
-    built = _materialize(spark, docs.movie_documents_for(cat.without(gone), touched), f"{rdir}/movies-built")
-    valid, rejected = split_documents(built, MOVIES)
-    rejected.write.mode("overwrite").parquet(f"{rdir}/movies-rejected")
-    ws.collection("movies").upsert(valid, round_id, new["film_work"])
-    for name, table in (("genres", "genre"), ("persons", "person")):
-        ws.collection(name).upsert(spark.createDataFrame([], DOCUMENTS[name].ddl), round_id, new[table])
-    ws.cursor_log().append(cursor, saved_at)
+def sync_postings(ws: Workspace, postings: Postings, round_id: int) -> None:
+    """Bring stored postings up to what one round wrote and removed."""
+    collections = {name: ws.collection(name) for name in DOCUMENTS}
+    gone = [c.removed_in(round_id).select(F.lit(name).alias("collection"), "id") for name, c in collections.items()]
+    postings.add({name: c.written_in(round_id) for name, c in collections.items()}, reduce(DataFrame.unionByName, gone), round_id)
 
 
 def all_documents(ws: Workspace) -> DataFrame:
@@ -265,7 +341,8 @@ def resume_round(ws: Workspace, cat: Catalogue, round_id: int | None = None) ->
 
 def rebuild_all(spark: SparkSession, cat: Catalogue, location: str) -> dict[str, Collection]:
     """Write all three collections from the whole catalogue into a new
-    location; the old collections stay readable until callers switch."""
+    location; the old collections stay readable until callers switch.  Where
+    deletions were applied, pass ``Workspace.remaining(cat)``."""
     built = {
         "movies": docs.movie_documents(cat),
         "genres": docs.genre_documents(cat),

@@ -42,6 +42,14 @@ class Collection:
     def versions(self) -> DataFrame:
         return self._history().where(F.col(REMOVED).isNull()).drop(REMOVED)
 
+    def written_in(self, batch: int) -> DataFrame:
+        """Documents that one batch wrote."""
+        return self.versions().where(F.col(BATCH) == batch).drop(BATCH)
+
+    def removed_in(self, batch: int) -> DataFrame:
+        """Ids that one batch removed."""
+        return self._history().where((F.col(BATCH) == batch) & F.col(REMOVED)).select("id")
+
     def upsert(self, docs: DataFrame, batch: int, removed: DataFrame | None = None) -> int:
         """Write ``docs`` as batch ``batch`` and mark the ids in ``removed``
         (column ``id``, none of them in ``docs``) as removed; returns the
