@@ -268,7 +268,7 @@ def sync_all_changes(ws: Workspace, cat: Catalogue, link_log: DataFrame, deletio
                      round_id: int | None = None, saved_at: Column | None = None) -> int:
     """One round of all collections with every kind of change: edited entities,
     changed links and deletions.  A movie that several of them reach is built
-    once.  Returns the id of the round."""
+    once.  A round without changes writes nothing.  Returns the round's id."""
     spark, round_id = ws.spark, round_id or new_round_id()
     rdir = ws.round_dir(round_id)
     cursors = cursor_values(ws.cursor_log().read(), (*CURSOR_TABLES, LINK_CURSOR, DELETION_CURSOR))
@@ -276,6 +276,8 @@ def sync_all_changes(ws: Workspace, cat: Catalogue, link_log: DataFrame, deletio
     found[LINK_CURSOR] = _relinked_films(link_log, cursors[LINK_CURSOR])
     found[DELETION_CURSOR] = _after(deletion_log, "deleted_at", cursors[DELETION_CURSOR]).select("id", F.col("deleted_at").alias("modified"))
     changes = {key: _materialize(spark, rows, f"{rdir}/changes/{key}") for key, rows in found.items()}
+    if all(rows.isEmpty() for rows in changes.values()):
+        return round_id
     new_cursors = _materialize(spark, _cursor_rows(spark, changes, cursors), f"{rdir}/cursors")
 
     remaining, new = _apply_deletions(ws, cat, deletion_log, cursors[DELETION_CURSOR], round_id)
