@@ -16,7 +16,7 @@ bit cost needless counting and change no result.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -39,6 +39,8 @@ SAMPLE, SLACK = 0.1, 0.4
 BITS = 1 << 26
 #: Bytes of text that a task counts at once.
 CHUNK = 4 << 20
+#: Phrases that a task adds up before it hands them on.
+HELD = 500_000
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 #: Bits of a hash that are shuffled, and those that number its place in a bitmap.
 _KEY, _PLACE = 48, BITS.bit_length() - 1
@@ -108,20 +110,28 @@ def _count_hashes(
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch], most: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    def rows(lang: str, size: int, phrases: list[bytes], sums: np.ndarray) -> pa.RecordBatch:
-        text = pa.array(phrases, pa.binary()).cast(pa.string())
-        columns = [pa.array([lang] * len(text), pa.string()), pa.array([size] * len(text), pa.int32()), text, pa.array(sums, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "count"])
+    held: dict[tuple[str, int], Counter] = defaultdict(Counter)
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for (lang, size), sums in held.items():
+            text = pa.array(sums, pa.binary()).cast(pa.string())
+            columns = [pa.array([lang] * len(text), pa.string()), pa.array([size] * len(text), pa.int32()), text, pa.array(sums.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "count"])
+        held.clear()
 
     for part in _parts(batches):
-        yield rows(part.lang, 0, [b""], np.array([len(part.starts)]))
+        held[part.lang, 0][b""] += len(part.starts)
         # The number of the phrase that starts at each place, one word shorter.
         shorter = np.zeros(len(part.ids), np.int64)
         for size, at, keys in part.phrases(most, frequent.value, None):
             at = at[_held(frequent.value, keys)]
             pairs = shorter[at] * part.different + part.ids[at + size - 1]
             _, first, shorter[at], sums = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-            yield rows(part.lang, size, [b" ".join(part.words[i : i + size]) for i in at[first].tolist()], sums)
+            phrases = (b" ".join(part.words[i : i + size]) for i in at[first].tolist())
+            held[part.lang, size].update(dict(zip(phrases, sums.tolist(), strict=True)))
+        if sum(map(len, held.values())) > HELD:
+            yield from flush()
+    yield from flush()
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
