@@ -231,6 +231,15 @@ def migrate_snapshot(spark: SparkSession, root: str, batch_time: str = DEFAULT_B
     return _migrate(spark, SnapshotScan(spark, root), store, F.lit(batch_time).cast("timestamp"))
 
 
+def load_and_index(spark: SparkSession, root: str, batch_time: str = DEFAULT_BATCH_TIME) -> DataFrame:
+    """All documents after the snapshot was loaded into an empty store and what was
+    stored was indexed."""
+    configure(spark)
+    ws = sync.Workspace(spark, work_area(spark, "service"))
+    sync.load_and_index(ws, SnapshotScan(spark, root), Store(spark, f"{ws.root}/store"), F.lit(batch_time).cast("timestamp"))
+    return sync.all_documents(ws)
+
+
 def bulk_actions(spark: SparkSession, root: str) -> DataFrame:
     """Movie documents as bulk-index lines, written as text and read back."""
     lines = bulk_index_lines(docs.movie_documents(_cat(spark, root)), MOVIES)

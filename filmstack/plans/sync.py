@@ -23,9 +23,12 @@ from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import Catalogue
 from filmstack.operators.changes import changed_entities, cursor_bound, cursor_values, films_linked_to, ts_literal
 from filmstack.operators.document_checks import split_documents
+from filmstack.plans.migrate import migrate_snapshot
 from filmstack.sources.collections import Collection
 from filmstack.sources.cursors import CursorLog
 from filmstack.sources.postings import Postings
+from filmstack.sources.snapshot import SnapshotScan, with_position
+from filmstack.sources.store import Store
 from filmstack.specs import (
     CURSOR_TABLES,
     DELETION_CURSOR,
@@ -34,6 +37,7 @@ from filmstack.specs import (
     FLAT_CURSORS,
     GENRES,
     LINK_CURSOR,
+    LOAD_ORDER,
     MOVIE_CURSORS,
     MOVIES,
     PERSONS,
@@ -329,6 +333,16 @@ def sync_round(ws: Workspace, cat: Catalogue, round_id: int | None = None,
     return _materialize(ws.spark, rows, f"{ws.round_dir(round_id)}/report")
 
 
+def load_and_index(ws: Workspace, scan: SnapshotScan, store: Store, batch_time: Column) -> DataFrame:
+    """Load a snapshot into ``store``, then bring all collections up to the stored
+    rows.  Starting again on the same snapshot stores and writes nothing.  Returns
+    the load's report."""
+    report = migrate_snapshot(ws.spark, scan, store, batch_time)
+    stored = Catalogue(scan, sources={table: with_position(store.read(table)) for table in LOAD_ORDER})
+    sync_round(ws, stored)
+    return report
+
+
 def resume_round(ws: Workspace, cat: Catalogue, round_id: int | None = None) -> DataFrame:
     """Run one full round from the saved cursors; key, id of every changed
     row it processed (a batch whose cursor was never saved is replayed)."""

@@ -158,6 +158,23 @@ def test_one_round_for_all_changes(spark, scratch):
         assert rows(postings.current()) == rows(analysis.postings(current))
 
 
+def test_load_and_index(spark, scratch):
+    """Documents show what the load stored: first rows, and no second Ann Lee."""
+    data = catalogue_rows()
+    data["person"].append((uid(15), "Ann Lee", ts(D1), ts(D3)))
+    data["person_film_work"].append((uid(51), uid(15), F3, "actor", None))
+    scan = SnapshotScan(spark, write_tables(spark, f"{scratch}/in", data))
+    ws, store = sync.Workspace(spark, f"{scratch}/ws"), Store(spark, f"{scratch}/store")
+    time = F.lit(D2).cast("timestamp")
+    for inserted in (4 + 2 + 4 + 4 + 5, 0):
+        report = sync.load_and_index(ws, scan, store, time)
+        assert report.agg(F.sum("inserted")).first()[0] == inserted
+        films = {r.id: (r.title, r.genre, [p.id for p in r.actors]) for r in ws.collection("movies").current().collect()}
+        assert films == {F1: ("Star Road", ["Action", "Sci-Fi"], [P1, P2]), F2: ("Звёздные дороги", ["Action"], []), F3: ("Empty Room", [], []), F4: ("night shift", ["Sci-Fi"], [])}
+        assert {r.id for r in ws.collection("persons").current().collect()} == {P1, P2, P3, uid(14)}
+        assert {r.modified for r in ws.cursor_log().read().collect()} == {ts(D2)} and ws.cursor_log().read().count() == 5
+
+
 def test_jobs_return_whole_results(spark, data_dir):
     root = f"{data_dir}/odd"
     credits = jobs.merge_duplicate_persons(spark, root)
