@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filmstack.functions.ranking import global_rank
 from filmstack.operators.catalogue import Catalogue
 from filmstack.operators.changes import PAGE_SIZE
+from filmstack.session import materialize
 from filmstack.specs import PERSON_OBJECT
 
 
@@ -233,10 +234,12 @@ def credit_concentration(cat: Catalogue, k: int = 100) -> DataFrame:
     credits = cat.credits().select("film_work_id", "person_id", "full_name", "role").distinct()
     films = cat.films.select(F.col("id").alias("film_work_id"))
     credits = credits.join(films, "film_work_id", "left_semi")
-    total = credits.count()
     per_person = credits.groupBy("person_id", "full_name").agg(
         F.count(F.lit(1)).alias("credits"), F.countDistinct("film_work_id").alias("films")
     )
+    # Written once: the total and the ranking both read it.
+    per_person = materialize(per_person, "credits-per-person")
+    total = per_person.agg(F.sum("credits")).first()[0] or 0
     order = [F.col("credits").desc(), F.col("person_id").asc()]
     top = per_person.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
