@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstack.functions.ids import canonical_uuid as canon
-from filmstack.operators import analysis, answers, changes, constraints, search
+from filmstack.operators import analysis, answers, changes, constraints, relevance, search
 from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import Catalogue, open_catalogue
 from filmstack.operators.validation import conformed_valid, quality_report, validate_rows as _validate
@@ -389,6 +389,13 @@ def answer_search_queries(spark: SparkSession, root: str) -> DataFrame:
     return answers.answer_search_queries(_requests(spark, root), movies, post)
 
 
+def rank_search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The first result page of every text search, most relevant documents first."""
+    built = {name: materialize(rows, name) for name, rows in _collections(_cat(spark, root)).items()}
+    post = materialize(analysis.postings(built), "postings")
+    return relevance.rank_search_results(_requests(spark, root), built, post)
+
+
 def credit_concentration(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Persons with the most credits and their share of all credits."""
     return docs.credit_concentration(_cat(spark, root), k)

@@ -1,6 +1,7 @@
 """Search and analysis jobs against brute-force Python versions on the
 small tables (every request against every document)."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,9 @@ import regex
 
 from filmstack import jobs
 from filmstack.functions.text import TOKEN_PATTERN, analyze_word_tokens
+from filmstack.operators.analysis import postings
+from filmstack.operators.relevance import rank_search_results
+from filmstack.session import materialize
 
 TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
@@ -174,6 +178,51 @@ def test_answer_search_queries(spark, world):
     assert got == expected
 
 
+def test_rank_search_results(spark, world):
+    root, collections, requests = world
+    counts = {name: {d["id"]: Counter() for d in docs} for name, docs in collections.items()}
+    for (name, doc_id, _, term), tf in postings_of(collections).items():
+        counts[name][doc_id][term] += tf
+    df = {name: Counter(t for c in held.values() for t in c) for name, held in counts.items()}
+    mean = {name: sum(c.total() for c in held.values()) / len(held) for name, held in counts.items()}
+    expected = {}
+    for q, r in requests.items():
+        name, terms = r["collection"], set(terms_of(r["text"]))
+        if r["sort"] is not None or name not in collections:
+            continue
+        scores = []
+        for d in collections[name]:
+            held = counts[name][d["id"]]
+            if not terms & held.keys():
+                continue
+            if name == "movies" and not exact_ok(r, d):
+                continue
+            if name == "movies" and r["person_id"] is not None and r["person_role"] is not None and not nested_ok(r, d, terms):
+                continue
+            score = 0.0
+            for t in sorted(terms & held.keys()):
+                rarity = math.log(1 + (len(counts[name]) - df[name][t] + 0.5) / (df[name][t] + 0.5))
+                score += rarity * 2.2 * held[t] / (held[t] + 1.2 * (0.25 + 0.75 * held.total() / mean[name]))
+            scores.append((-round(score, 6), d["id"]))
+        size = 10 if r["size"] is None else max(r["size"], 0)
+        for rank, (score, doc_id) in enumerate(sorted(scores)[:size], 1):
+            expected[q, rank] = (doc_id, pytest.approx(-score, abs=2e-6))
+    got = jobs.rank_search_results(spark, root).collect()
+    assert len(got) == len(expected)
+    assert {(r["query_id"], r["rank"]): (r["id"], r["score"]) for r in got} == expected
+
+
+def test_short_lists_rank_the_same(spark, data_dir):
+    """Lists of one document need several rounds and end in the same pages."""
+    root = f"{data_dir}/sf0.001"
+    docs = {"movies": jobs.movie_documents(spark, root), "genres": jobs.genre_documents(spark, root), "persons": jobs.person_documents(spark, root)}
+    docs = {name: materialize(rows, name) for name, rows in docs.items()}
+    post = materialize(postings(docs), "postings")
+    requests = spark.read.parquet(f"{root}/search_queries.parquet")
+    short, long = (rank_search_results(requests, docs, post, depth).collect() for depth in (1, 1 << 20))
+    assert sorted(map(tuple, short)) == sorted(map(tuple, long))
+
+
 def test_sort_by_title(spark, world):
     root, collections, _ = world
     ordered = sorted(sorted(collections["movies"], key=lambda d: d["id"]), key=lambda d: d["title"].encode())
