@@ -213,7 +213,7 @@ def test_rank_search_results(spark, world):
 
 
 def test_short_lists_rank_the_same(spark, data_dir):
-    """Lists of one document need several rounds and end in the same pages."""
+    """Lists of one document prove few pages; the second step finds the rest."""
     root = f"{data_dir}/sf0.001"
     docs = {"movies": jobs.movie_documents(spark, root), "genres": jobs.genre_documents(spark, root), "persons": jobs.person_documents(spark, root)}
     docs = {name: materialize(rows, name) for name, rows in docs.items()}
