@@ -221,6 +221,9 @@ def test_short_lists_rank_the_same(spark, data_dir):
     requests = spark.read.parquet(f"{root}/search_queries.parquet")
     short, long = (rank_search_results(requests, docs, post, depth).collect() for depth in (1, 1 << 20))
     assert sorted(map(tuple, short)) == sorted(map(tuple, long))
+    assert rank_search_results(requests.limit(0), docs, post).isEmpty()
+    nothing = {name: rows.limit(0) for name, rows in docs.items()}
+    assert rank_search_results(requests, nothing, post.limit(0)).isEmpty()
 
 
 def test_sort_by_title(spark, world):
