@@ -24,6 +24,7 @@ from filmstack.plans.merge import merge_duplicate_persons as _merge_persons
 from filmstack.plans.migrate import migrate_snapshot as _migrate
 from filmstack.session import configure, materialize, work_area
 from filmstack.sources.export import bulk_index_lines, write_lines
+from filmstack.sources.links import LinkFiles
 from filmstack.sources.snapshot import SnapshotScan, table_path
 from filmstack.sources.store import Store
 from filmstack.specs import GENRES, LOAD_ORDER, MOVIES, PERSONS, TABLES
@@ -266,6 +267,14 @@ def sync_movies(spark: SparkSession, root: str) -> DataFrame:
     return sync.sync_movies(_workspace(spark, root), _cat(spark, root)).collection
 
 
+def sync_movies_by_link_files(spark: SparkSession, root: str) -> DataFrame:
+    """The same movie round on stored link files, of which it reads only the parts
+    that changed entities name."""
+    ws, cat = _workspace(spark, root), _cat(spark, root)
+    ws.links = LinkFiles(spark, f"{ws.root}/links").build(cat)
+    return sync.sync_movies(ws, cat).collection
+
+
 def sync_genres(spark: SparkSession, root: str) -> DataFrame:
     return sync.sync_genres(_workspace(spark, root), _cat(spark, root)).collection
 

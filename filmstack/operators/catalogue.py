@@ -81,6 +81,12 @@ class Catalogue:
             rest._cache[f"view:{table}"] = self.entity(table).join(ids.select("id"), "id", "left_anti")
         return rest
 
+    def with_links(self, links: dict[str, DataFrame]) -> Catalogue:
+        """This catalogue with other link rows, which must be valid."""
+        other = Catalogue(self.scan, self.relax, self.sources)
+        other._cache = self._cache | {f"valid:{table}": rows for table, rows in links.items()}
+        return other
+
     @property
     def films(self) -> DataFrame:
         return self.entity("film_work")

@@ -26,6 +26,7 @@ from filmstack.operators.document_checks import split_documents
 from filmstack.plans.migrate import migrate_snapshot
 from filmstack.sources.collections import Collection
 from filmstack.sources.cursors import CursorLog
+from filmstack.sources.links import FILM, LinkFiles
 from filmstack.sources.postings import Postings
 from filmstack.sources.snapshot import SnapshotScan, with_position
 from filmstack.sources.store import Store
@@ -37,6 +38,7 @@ from filmstack.specs import (
     FLAT_CURSORS,
     GENRES,
     LINK_CURSOR,
+    LINK_TABLES,
     LOAD_ORDER,
     MOVIE_CURSORS,
     MOVIES,
@@ -46,11 +48,15 @@ from filmstack.specs import (
 
 @dataclass
 class Workspace:
-    """Where a deployment keeps its collections, cursor log and round files."""
+    """Where a deployment keeps its collections, cursor log and round files.
+
+    With ``links``, rounds look links up there instead of reading the link tables.
+    The files learn of links through new films and the log of link changes."""
 
     spark: SparkSession
     root: str
     seed_log: DataFrame | None = None
+    links: LinkFiles | None = None
 
     def collection(self, name: str) -> Collection:
         return Collection(self.spark, f"{self.root}/collections/{name}", DOCUMENTS[name]).ensure()
@@ -137,8 +143,33 @@ def _finish(ws: Workspace, coll: Collection, round_id: int, rebuilt: DataFrame,
     return RoundResult(coll.current(), written, new_cursors, _processed(changes))
 
 
-def _films_naming(cat: Catalogue, genres: DataFrame, persons: DataFrame) -> DataFrame:
+def _learn_links(ws: Workspace, cat: Catalogue, cursor: str | None, relinked: DataFrame | None, round_id: int,
+                 lookback: timedelta | None = None) -> None:
+    """Bring the link files up to the films created since the cursor and those in
+    ``relinked``."""
+    if ws.links is None:
+        return
+    films, bound = cat.valid("film_work"), cursor_bound(cursor, lookback)
+    if bound is not None:
+        films = films.where((F.col("modified") > bound) & F.coalesce(F.col("created") > bound, F.lit(True)))
+    films = films.select("id") if relinked is None else films.select("id").unionByName(relinked.select("id"))
+    films = materialize_at(films.distinct(), f"{ws.round_dir(round_id)}/relinked")
+    if not films.isEmpty():
+        ws.links.update(cat, films, round_id)
+
+
+def _movies_of(ws: Workspace, cat: Catalogue, films: DataFrame) -> DataFrame:
+    """Documents of ``films`` (column ``id``)."""
+    if ws.links is not None:
+        cat = cat.with_links({table: ws.links.of(table, FILM, films) for table in LINK_TABLES})
+    return docs.movie_documents_for(cat, films)
+
+
+def _films_naming(ws: Workspace, cat: Catalogue, genres: DataFrame, persons: DataFrame) -> DataFrame:
     """Ids of the films linked to any of the genres or persons."""
+    if ws.links is not None:
+        found = ws.links.of("genre_film_work", "genre_id", genres).select(FILM)
+        return found.unionByName(ws.links.of("person_film_work", "person_id", persons).select(FILM)).withColumnRenamed(FILM, "id")
     tagged = films_linked_to(cat, "genre_film_work", "genre_id", genres)
     credited = films_linked_to(cat, "person_film_work", "person_id", persons)
     return tagged.select("film_id").unionByName(credited.select("film_id")).withColumnRenamed("film_id", "id")
@@ -156,12 +187,13 @@ def sync_movies(ws: Workspace, cat: Catalogue, round_id: int | None = None,
         key: _materialize(spark, changed_entities(cat, table, cursors[key], lookback), f"{rdir}/changes/{key}")
         for key, table in MOVIE_CURSORS.items()
     }
+    _learn_links(ws, cat, cursors["film_work_modified"], None, round_id, lookback)
     affected = changes["film_work_modified"].select("id").unionByName(
-        _films_naming(cat, changes["genre_modified"], changes["person_modified"])
+        _films_naming(ws, cat, changes["genre_modified"], changes["person_modified"])
     )
     # Written once: the films and both link tables are restricted to it.
     affected = _materialize(spark, affected.distinct(), f"{rdir}/affected")
-    rebuilt = docs.movie_documents_for(ws.remaining(cat), affected)
+    rebuilt = _movies_of(ws, ws.remaining(cat), affected)
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, changes, cursors, saved_at)
 
 
@@ -211,7 +243,9 @@ def sync_link_changes(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: i
     round_id = round_id or new_round_id()
     cursors = cursor_values(ws.cursor_log().read(), (LINK_CURSOR,))
     named = _materialize(ws.spark, _relinked_films(log, cursors[LINK_CURSOR]), f"{ws.round_dir(round_id)}/changes/{LINK_CURSOR}")
-    rebuilt = docs.movie_documents_for(ws.remaining(cat), named)
+    if ws.links is not None and not named.isEmpty():
+        ws.links.update(cat, named, round_id)
+    rebuilt = _movies_of(ws, ws.remaining(cat), named)
     return _finish(ws, ws.collection("movies"), round_id, rebuilt, MOVIES, {LINK_CURSOR: named}, cursors, saved_at)
 
 
@@ -262,9 +296,9 @@ def sync_deletions(ws: Workspace, cat: Catalogue, log: DataFrame, round_id: int
     if latest.isEmpty():
         return
     remaining, new = _apply_deletions(ws, cat, log, cursor, round_id)
-    touched = _materialize(spark, _films_naming(cat, new["genre"], new["person"]).distinct(), f"{rdir}/touched")
+    touched = _materialize(spark, _films_naming(ws, cat, new["genre"], new["person"]).distinct(), f"{rdir}/touched")
     built = {name: spark.createDataFrame([], spec.ddl) for name, spec in DOCUMENTS.items()}
-    _write_documents(ws, built | {"movies": docs.movie_documents_for(remaining, touched)}, new, round_id)
+    _write_documents(ws, built | {"movies": _movies_of(ws, remaining, touched)}, new, round_id)
     ws.cursor_log().append(latest, saved_at)
 
 
@@ -285,7 +319,9 @@ def sync_all_changes(ws: Workspace, cat: Catalogue, link_log: DataFrame, deletio
     new_cursors = _materialize(spark, _cursor_rows(spark, changes, cursors), f"{rdir}/cursors")
 
     remaining, new = _apply_deletions(ws, cat, deletion_log, cursors[DELETION_CURSOR], round_id)
+    _learn_links(ws, cat, cursors["film_work_modified"], changes[LINK_CURSOR], round_id)
     named = _films_naming(
+        ws,
         cat,
         changes["genre_modified"].select("id").unionByName(new["genre"].select("id")),
         changes["person_modified"].select("id").unionByName(new["person"].select("id")),
@@ -293,7 +329,7 @@ def sync_all_changes(ws: Workspace, cat: Catalogue, link_log: DataFrame, deletio
     affected = named.unionByName(changes["film_work_modified"].select("id")).unionByName(changes[LINK_CURSOR].select("id"))
     affected = _materialize(spark, affected.distinct(), f"{rdir}/affected")
     built = {
-        "movies": docs.movie_documents_for(remaining, affected),
+        "movies": _movies_of(ws, remaining, affected),
         "genres": remaining.genres.join(changes["genres_table"].select("id"), "id", "left_semi").select(*GENRES.names),
         "persons": remaining.persons.join(changes["persons_table"].select("id"), "id", "left_semi").select(*PERSONS.names),
     }
