@@ -1,6 +1,7 @@
 """Search and analysis jobs against brute-force Python versions on the
 small tables (every request against every document)."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -10,9 +11,11 @@ import regex
 
 from filmstack import jobs
 from filmstack.functions.text import TOKEN_PATTERN, analyze_word_tokens
+from filmstack.operators import search
 from filmstack.operators.analysis import postings
 from filmstack.operators.relevance import rank_search_results
 from filmstack.session import materialize
+from filmstack.specs import REQUEST_SCHEMA
 
 TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
@@ -242,3 +245,21 @@ def test_stems_match_python(spark, world):
         assert r["stem"] == porter_stem(r["token"])
     for r in jobs.stem_russian(spark, root).collect():
         assert r["stem"] == russian_stem(r["token"])
+
+
+def test_rating_ranges_equal_a_plain_count(spark):
+    """All pairs of ends and genres, with unrated films, ends between and beyond
+    the ratings, and ends in the wrong order.  Films and requests are made up."""
+    films = [("a", ["Drama"], 5.0), ("b", ["Drama", "War"], 5.0), ("c", ["War"], None), ("d", [], 7.1), ("e", ["Drama"], 0.0), ("f", ["Drama"], None)]
+    docs = spark.createDataFrame([(i, g, r, i) for i, g, r in films], "id string, genre array<string>, imdb_rating double, title string")
+    ends = (None, -0.0, 4.9, 5.0, 7.1, 11.0)
+    wanted = [w for w in itertools.product((None, "Drama", "War", "drama"), ends, ends) if w != (None, None, None)]
+    requests = spark.createDataFrame([(n, None, "movies", None, *w, None, None, None, None) for n, w in enumerate(wanted)], REQUEST_SCHEMA)
+
+    def hit(film, genre, lo, hi):
+        _, genres, r = film
+        rated = (lo is None and hi is None) or (r is not None and (lo is None or r >= lo) and (hi is None or r <= hi))
+        return rated and (genre is None or genre in genres)
+
+    got = dict(map(tuple, search.filter_exact(requests, docs).collect()))
+    assert got == {n: sum(hit(film, *w) for film in films) for n, w in enumerate(wanted)}
