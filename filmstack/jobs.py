@@ -25,6 +25,7 @@ from filmstack.plans.migrate import migrate_snapshot as _migrate
 from filmstack.session import configure, materialize, work_area
 from filmstack.sources.export import bulk_index_lines, write_lines
 from filmstack.sources.links import LinkFiles
+from filmstack.sources.pages import ChangePages
 from filmstack.sources.snapshot import SnapshotScan, table_path
 from filmstack.sources.store import Store
 from filmstack.specs import GENRES, LOAD_ORDER, MOVIES, PERSONS, TABLES
@@ -145,6 +146,14 @@ def change_page(spark: SparkSession, root: str, offset: int = 0, limit: int = ch
     return changes.change_page(changed, offset, limit)
 
 
+def last_change_page(spark: SparkSession, root: str) -> DataFrame:
+    """The page of changed films that a walk through all pages ends with."""
+    cat = _cat(spark, root)
+    changed = changes.changed_entities(cat, "film_work", _cursors(spark, root).get("film_work_modified"))
+    pages = ChangePages(spark, work_area(spark, "pages")).write(changed)
+    return pages.page(max(0, pages.count() - 1))
+
+
 def paged_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.paged_changes(_cat(spark, root), _cursors(spark, root))
 
