@@ -10,6 +10,7 @@ from filmstack.plans import sync
 from filmstack.sources.links import FILM, LinkFiles
 from tests.helpers import rows, ts, uid, write_tables
 from tests.test_golden import D1, D2, D3, F1, F2, F3, F4, G1, P1, P2, P3, catalogue_rows
+from tests.test_maintenance import DELETIONS, living_documents
 
 LOG = "id string, tbl string, old_film_work_id string, film_work_id string, changed_at timestamp"
 
@@ -76,6 +77,17 @@ def test_rounds_equal_those_on_whole_tables(spark, scratch, files):
     assert rows(got) == rows(docs.movie_documents(cat))
 
 
+def test_one_round_for_all_changes_reads_link_files(spark, scratch, files):
+    """Deletions reach the movies that the files tie to them."""
+    cat = open_catalogue(spark, write_tables(spark, f"{scratch}/in", catalogue_rows()))
+    ws = sync.Workspace(spark, f"{scratch}/ws", links=files.build(cat))
+    links, log = spark.createDataFrame([], LOG), spark.createDataFrame(DELETIONS, "id string, tbl string, deleted_at timestamp")
+    sync.sync_all_changes(ws, cat, links, log.limit(0), 1)
+    assert rows(ws.collection("movies").current()) == rows(docs.movie_documents(cat))
+    sync.sync_all_changes(ws, cat, links, log, 2)
+    assert rows(ws.collection("movies").current()) == rows(living_documents(spark, cat)["movies"])
+
+
 def test_job_equals_the_round_on_whole_tables(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         root = f"{data_dir}/{folder}"
