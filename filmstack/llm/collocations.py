@@ -66,8 +66,8 @@ class _Words:
         self.starts, self.different = np.flatnonzero(self.ids != mark), len(table)
 
     def phrases(self, most: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Size, places and hashes of the phrases with both ends in ``known``,
-        but not both in ``before``."""
+        """Size, places and hashes of the phrases that ``known`` leads to, by ends
+        that it holds, and ``before`` did not."""
         seed = np.uint64(xxhash.xxh3_64_intdigest(self.lang))
         at, sums = self.starts, self.hashes[self.starts]
         new = np.full(len(at), before is None)
@@ -76,11 +76,12 @@ class _Words:
             keys = (keys ^ (keys >> np.uint64(31))) * _STEP
             yield size, at[new], keys[new]
             held = _held(known, keys)
-            at, sums, keys = at[held], sums[held], keys[held]
+            at, sums, keys, fresh = at[held], sums[held], keys[held], new[held]
             pairs = np.flatnonzero(np.diff(at) == 1)
             new = np.full(len(pairs), True)
             if before is not None:
-                old = _held(before, keys)
+                # A phrase that shares a bit with one in ``before`` may never have been reached.
+                old = _held(before, keys) & ~fresh
                 new = ~(old[pairs] & old[pairs + 1])
             at = at[pairs]
             sums = sums[pairs] * _STEP + self.hashes[at + size]
