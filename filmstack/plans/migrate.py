@@ -59,7 +59,8 @@ def load_table(store: Store, table: str, raw: DataFrame, load_id: str,
     work = f"{store.root}/_work/{load_id}/{table}"
     checked = with_reasons(raw, table).withColumn("_bad", (F.size(REASONS) > 0).cast("int"))
     checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bad").parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
+    # A batch without rows leaves no file to tell the columns.
+    checked = spark.read.schema(checked.schema).parquet(f"{work}/checked")
     invalid = checked.where(F.col("_bad") == 1)
     valid = conform(canonicalize(checked.where(F.col("_bad") == 0), table), table, keep=(POSITION,))
 

@@ -9,7 +9,7 @@ from filmstack.operators import documents as docs
 from filmstack.operators.catalogue import open_catalogue
 from filmstack.plans import sync
 from filmstack.plans.maintain import append_if_absent
-from filmstack.plans.migrate import migrate_snapshot
+from filmstack.plans.migrate import load_table, migrate_snapshot
 from filmstack.sources.collections import Collection
 from filmstack.sources.snapshot import SnapshotScan
 from filmstack.sources.store import Store
@@ -35,6 +35,13 @@ def test_bulk_lines_round_trip(spark, data_dir):
         assert src["actors_names"] == built[doc_id]["actors_names"]
 
 
+def test_batch_without_rows_loads_nothing(spark, scratch):
+    root = write_tables(spark, f"{scratch}/tables", {"genre": []})
+    store = Store(spark, f"{scratch}/store")
+    store.ensure_tables()
+    assert load_table(store, "genre", SnapshotScan(spark, root).raw("genre"), "one", batch_time()).counts == (0, 0, 0)
+
+
 def test_migrate_counts_and_rerun(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     store = Store(spark, f"{scratch}/store")
