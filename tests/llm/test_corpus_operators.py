@@ -17,6 +17,7 @@ import corpus_pipeline
 from filmstack.llm import (
     benchmark_leaks,
     byte_pairs,
+    common,
     fertility,
     masked_lm,
     near_copies,
@@ -385,3 +386,10 @@ def test_unrelated_texts_under_one_key_stay(spark):
     kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = Counter((r.doc_id, (r.text or "").removesuffix(" end")) for r in kept)
     assert found == Counter({(None, a): 1, (None, b): 1, (7, c): 1, (7, d): 1, (7, ""): 2, (None, ""): 1})
+
+
+def test_long_lists_are_not_sent(spark):
+    """Entries of lists fill the driver's memory as rows do."""
+    pools = spark.createDataFrame([(1, ["a"] * 5), (2, ["b"])], "set_id long, pools array<string>")
+    assert common.sendable(pools, 5, "pools") is pools
+    assert common.sendable(pools, 6, "pools") is not pools
