@@ -24,6 +24,13 @@ def test_movie_documents_plan(spark, data_dir):
     assert text.count("ObjectHashAggregate") >= 2
 
 
+def test_credits_are_collected_once(spark, data_dir):
+    """One set per film instead of one for each list, which repeat the names."""
+    text = plan(jobs.movie_documents(spark, f"{data_dir}/sf0.001"))
+    assert "collect_set(struct(role" in text
+    assert "collect_set(CASE WHEN" not in text
+
+
 def test_cursor_filter_is_pushed_to_the_scan(spark, tmp_path):
     # Made-up rows: one film and a cursor before its change.
     root = write_tables(spark, str(tmp_path), {
