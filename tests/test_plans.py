@@ -3,6 +3,7 @@ and Python runs only for the stemmers."""
 
 import contextlib
 import io
+import re
 
 from filmstack import jobs
 from tests.helpers import ts, uid, write_tables
@@ -31,6 +32,13 @@ def test_credits_are_collected_once(spark, data_dir):
     assert "collect_set(CASE WHEN" not in text
 
 
+def test_terms_are_counted_where_documents_lie(spark, data_dir):
+    """Documents are shuffled whole, so no exchange deals single terms."""
+    text = plan(jobs.analyze_fields(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"hashpartitioning\(collection#\w+, id#\w+, \d+\)", text)
+    assert not re.search(r"hashpartitioning\([^)]*term", text)
+
+
 def test_cursor_filter_is_pushed_to_the_scan(spark, tmp_path):
     # Made-up rows: one film and a cursor before its change.
     root = write_tables(spark, str(tmp_path), {
