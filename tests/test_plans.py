@@ -6,6 +6,7 @@ import io
 import re
 
 from filmstack import jobs
+from filmstack.operators import analysis
 from tests.helpers import ts, uid, write_tables
 
 
@@ -39,6 +40,13 @@ def test_terms_are_counted_where_documents_lie(spark, data_dir):
     assert not re.search(r"hashpartitioning\([^)]*term", text)
 
 
+def test_tasks_that_count_terms_grow_with_documents(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(analysis, "COUNTED_TOGETHER", 10)
+    text = plan(jobs.analyze_fields(spark, f"{data_dir}/sf0.001"))
+    tasks = re.search(r"hashpartitioning\(collection#\w+, id#\w+, (\d+)\)", text)
+    assert int(tasks[1]) > 4
+
+
 def test_cursor_filter_is_pushed_to_the_scan(spark, tmp_path):
     # Made-up rows: one film and a cursor before its change.
     root = write_tables(spark, str(tmp_path), {
