@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
@@ -13,7 +14,7 @@ from filmstack import jobs
 from filmstack.functions.text import TOKEN_PATTERN, analyze_word_tokens
 from filmstack.operators import search
 from filmstack.operators.analysis import postings
-from filmstack.operators.relevance import rank_search_results
+from filmstack.operators.relevance import _rank_block, rank_search_results
 from filmstack.session import materialize
 from filmstack.specs import REQUEST_SCHEMA
 
@@ -216,7 +217,7 @@ def test_rank_search_results(spark, world):
 
 
 def test_short_lists_rank_the_same(spark, data_dir):
-    """Lists of one document prove few pages; the second step finds the rest."""
+    """Documents ranked one by one give the same pages as all of them together."""
     root = f"{data_dir}/sf0.001"
     docs = {"movies": jobs.movie_documents(spark, root), "genres": jobs.genre_documents(spark, root), "persons": jobs.person_documents(spark, root)}
     docs = {name: materialize(rows, name) for name, rows in docs.items()}
@@ -229,6 +230,35 @@ def test_short_lists_rank_the_same(spark, data_dir):
     assert rank_search_results(requests, nothing, post.limit(0)).isEmpty()
 
 
+def test_a_block_returns_only_first_pages():
+    """A task ranks its documents itself, so it returns no more than a page for each
+    search.  Documents, weights and searches are made up."""
+    rng = np.random.default_rng(5)
+    docs = []
+    for i in range(300):
+        held = [t for t in range(12) if rng.random() < (t + 1) / 13]
+        docs.append({"id": f"{i:03}", "terms": [{"term": f"t{t}", "weight": float(rng.integers(1, 9)) / 4} for t in held],
+                     "genre": ["War"] if i % 3 else [], "people": None, "r": None if i % 5 == 0 else float(i % 10)})
+    types = pa.schema([("id", pa.string()), ("terms", pa.list_(pa.struct([("term", pa.string()), ("weight", pa.float64())]))),
+                       ("genre", pa.list_(pa.string())), ("people", pa.list_(pa.string())), ("r", pa.float32())])
+    asked, expected = [], {}
+    for n, (k, genre, lo) in enumerate(itertools.product((1, 7, 400), (None, "War", "none"), (None, 4.0))):
+        named = [{"term": f"t{t}", "rarity": 3.0 / (t + 1) ** 2} for t in rng.choice(14, 5, replace=False)]
+        asked.append({"sig": str(n), "named": named, "k": k, "genre": genre, "lo": lo, "hi": None, "people": None})
+        rarity = {t["term"]: t["rarity"] for t in named}
+        hits = [
+            (-round(sum(rarity[t["term"]] * t["weight"] for t in d["terms"] if t["term"] in rarity), 6), d["id"])
+            for d in docs
+            if (genre is None or genre in d["genre"]) and (lo is None or (d["r"] is not None and d["r"] >= lo)) and rarity.keys() & {t["term"] for t in d["terms"]}
+        ]
+        if hits:
+            expected[str(n)] = sorted(hits)[:k]
+    filters = pa.schema([("sig", pa.string()), ("named", pa.list_(pa.struct([("term", pa.string()), ("rarity", pa.float64())]))), ("k", pa.int32()),
+                         ("genre", pa.string()), ("lo", pa.float32()), ("hi", pa.float32()), ("people", pa.list_(pa.string()))])
+    pages = _rank_block(pa.Table.from_pylist(docs, types), pa.Table.from_pylist(asked, filters)).to_pylist()
+    assert {p["sig"]: [(hit["loss"], hit["id"]) for hit in p["page"]] for p in pages} == expected
+
+
 def test_sort_by_title(spark, world):
     root, collections, _ = world
     ordered = sorted(sorted(collections["movies"], key=lambda d: d["id"]), key=lambda d: d["title"].encode())
