@@ -1,6 +1,7 @@
 """Sinks and pipelines: round trips, replays and restarts."""
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from filmstack.plans.migrate import load_table, migrate_snapshot
 from filmstack.sources.collections import Collection
 from filmstack.sources.snapshot import SnapshotScan
 from filmstack.sources.store import Store
-from filmstack.specs import MOVIES
+from filmstack.specs import LOAD_ORDER, MOVIES
 from tests.helpers import rows, write_tables, ts, uid
 
 
@@ -42,6 +43,16 @@ def test_batch_without_rows_loads_nothing(spark, scratch):
     assert load_table(store, "genre", SnapshotScan(spark, root).raw("genre"), "one", batch_time()).counts == (0, 0, 0)
 
 
+def test_a_load_writes_less_beside_the_store_than_into_it(spark, data_dir, scratch):
+    store = Store(spark, f"{scratch}/store")
+    migrate_snapshot(spark, SnapshotScan(spark, f"{data_dir}/sf0.01"), store, batch_time(), "one")
+
+    def size(folder):
+        return sum(f.stat().st_size for f in Path(store.root, folder).rglob("*.parquet"))
+
+    assert 0 < size("_work") < sum(size(table) for table in LOAD_ORDER)
+
+
 def test_migrate_counts_and_rerun(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     store = Store(spark, f"{scratch}/store")
